@@ -31,13 +31,17 @@ class Pipeline:
     """
 
     def __init__(self, spark: SparkSession, tables: Tables, settings: Settings = DEFAULTS,
-                 target: str | None = None, force: bool = False, materialize: bool = True):
+                 target: str | None = None, force: bool = False, materialize: bool = True,
+                 history_scope: str = "checked"):
         self.spark = spark
         self.t = tables
         self.s = settings
         self.target = target
         self.force = force
         self.materialize = materialize
+        # "checked": runs that pass the checks up to the anchors enter history;
+        # "complete": only runs whose package the job writes (the monthly job).
+        self.history_scope = history_scope
         if materialize:
             ensure_checkpoint_dir(spark)
 
@@ -172,11 +176,12 @@ class Pipeline:
 
     @cached_property
     def economics_with_thresholds(self) -> DataFrame:
-        return metrics.with_thresholds(self.sku_economics, self.segment_thresholds)
+        return self._hub(metrics.with_thresholds(self.sku_economics, self.segment_thresholds)
+                         .withColumn("segment", metrics.segment_expr()))
 
     @cached_property
     def sku_segments(self) -> DataFrame:
-        return metrics.sku_segments(self.economics_with_thresholds)
+        return self.economics_with_thresholds.select(*RUN, "sku", "segment")
 
     @cached_property
     def segment_counts(self) -> DataFrame:
@@ -210,16 +215,16 @@ class Pipeline:
 
     @cached_property
     def revenue_bridge(self) -> DataFrame:
-        return compare.revenue_bridge(self.lens_aligned, self.lenses, self.s.revenue_tolerance)
+        return self._hub(compare.revenue_bridge(self.lens_aligned, self.lenses, self.s.revenue_tolerance))
 
     @cached_property
     def cost_bridge_lines(self) -> DataFrame:
-        return compare.cost_bridge_lines(self.lenses, self.summary_by_role)
+        return self._hub(compare.cost_bridge_lines(self.lenses, self.summary_by_role))
 
     @cached_property
     def cost_bridge_reconcile(self) -> DataFrame:
-        return compare.cost_bridge_reconcile(
-            self.lenses, self.cost_bridge_lines, self.summary_by_role, self.s.cost_bridge_threshold)
+        return self._hub(compare.cost_bridge_reconcile(
+            self.lenses, self.cost_bridge_lines, self.summary_by_role, self.s.cost_bridge_threshold))
 
     @cached_property
     def materiality_gate(self) -> DataFrame:
@@ -228,7 +233,7 @@ class Pipeline:
 
     @cached_property
     def structural_movers(self) -> DataFrame:
-        return compare.structural_movers(self.sku_deltas, self.materiality_gate)
+        return self._hub(compare.structural_movers(self.sku_deltas, self.materiality_gate))
 
     @cached_property
     def lifecycle_counts(self) -> DataFrame:
@@ -243,7 +248,7 @@ class Pipeline:
     # -- anomaly rules ---------------------------------------------------------
     @cached_property
     def deltas_gate(self) -> DataFrame:
-        return anomalies.with_gate(self.sku_deltas, self.materiality_gate)
+        return self._hub(anomalies.with_gate(self.sku_deltas, self.materiality_gate))
 
     @cached_property
     def flags(self) -> dict[str, DataFrame]:
@@ -287,7 +292,7 @@ class Pipeline:
         """Per run: which check, if any, stops it before its package is written."""
         files = self.pair_lenses.select(*RUN, "file_id")
         accepted = self.collapsed.select("file_id").distinct().withColumn("sku_ok", F.lit(True))
-        summary = normalize.summary_period_files(self.t.summary_cells).withColumn("summary_ok", F.lit(True))
+        summary = self.summary_period_files.withColumn("summary_ok", F.lit(True))
         per_run = (
             files.join(accepted, "file_id", "left").join(summary, "file_id", "left")
             .groupBy(*RUN).agg(
@@ -307,11 +312,37 @@ class Pipeline:
             )
         )
 
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """Outcome of every run: the first check that stops it, else complete."""
+        done = (self.t.run_ledger.where(F.col("status") == "complete").select(*RUN).distinct()
+                .withColumn("done", F.lit(True)))
+        outcome = (
+            F.when(F.lit(not self.force) & F.coalesce(F.col("done"), F.lit(False)), "skipped")
+            .when(~F.col("sku_ok"), "bad_sku_sheet")
+            .when(~F.col("summary_ok"), "bad_summary")
+            .when(F.col("anchor_fail"), "anchor_mismatch")
+            .when(~F.col("has_kpis"), "no_channel_metrics")
+            .otherwise("complete")
+        )
+        return self._hub(self.run_status.join(done, RUN, "left").select(
+            *RUN, outcome.alias("outcome"), "mom_source", "yoy_source"))
+
     @cached_property
     def recorded_runs(self) -> DataFrame:
-        """Runs whose month data passed every check up to the anchors: they enter history."""
+        """Runs that enter history (see `history_scope`)."""
+        if self.history_scope == "complete":
+            return self.run_status.join(self.outcomes.where(F.col("outcome") == "complete").select(*RUN), RUN, "left_semi")
         return self.run_status.where(F.col("sku_ok") & F.col("summary_ok") & ~F.col("anchor_fail"))
 
+    @cached_property
+    def bad_date_files(self) -> DataFrame:
+        return normalize.rejected_sku_files(self.t.sku_sheet)
+
+    @cached_property
+    def summary_period_files(self) -> DataFrame:
+        return normalize.summary_period_files(self.t.summary_cells)
+
     @cached_property
     def record_periods(self) -> DataFrame:
         return self._hub(history.sku_history_rows(self.sku_economics, self.recorded_runs))
