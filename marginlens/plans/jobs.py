@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 RUN = ["marketplace", "period"]
 
 OUTCOME_COLUMNS = ["marketplace", "period", "outcome", "mom_source", "yoy_source"]
+# Tabular components are written as CSV (null = empty cell); the others as JSON records.
+CSV_COMPONENTS = ("sku_metrics_current", "sku_comparisons_mom", "sku_comparisons_yoy")
 
 
 def run_outcomes(p: Pipeline) -> DataFrame:
@@ -54,9 +56,10 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
     for name, df in parts.items():
         rows = _stamp(df.join(written, RUN, "left_semi"), write_id)
         writer = rows.write.mode("overwrite").partitionBy(*RUN)
-        writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
-        if name not in ("anomaly_flags",):
+        if name in CSV_COMPONENTS:
             writer.option("header", "true").option("nullValue", "").csv(os.path.join(root, "csv", name))
+        else:
+            writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
     # Trend history per run: the shop's series up to the run's month.
     run_trends = (
         written.join(trends, "marketplace")
@@ -68,19 +71,24 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
     return manifest
 
 
-def read_package(spark: SparkSession, root: str, component: str) -> DataFrame:
+def read_package(spark: SparkSession, root: str, component: str, schema=None) -> DataFrame:
     """Read one package component of all runs back, keeping only rows of each run's latest write.
 
-    JSON is preferred; schemas come from the written data, and empty cells are null.
+    JSON is read where the component has it, else CSV with empty cells as null.
+    Pass `schema` (the writer's DataFrame schema) to read with declared types,
+    so number-like SKUs stay text.
     """
     # A run's manifest partition is replaced by every write, so it names the
     # run's latest write; rows of older writes left in other folders drop out.
     current = spark.read.parquet(os.path.join(root, "manifest")).select(*RUN, "write_id").distinct()
-    fmt_path = os.path.join(root, "json", component)
     if component == "sku_historical_trends":
         df = spark.read.parquet(os.path.join(root, "parquet", component))
+    elif component in CSV_COMPONENTS:
+        reader = spark.read.option("header", "true").option("nullValue", "")
+        df = (reader.schema(schema) if schema is not None else reader).csv(os.path.join(root, "csv", component))
     else:
-        df = spark.read.json(fmt_path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        df = reader.json(os.path.join(root, "json", component))
     return df.join(current, [*RUN, "write_id"], "left_semi")
 
 

@@ -57,6 +57,23 @@ class Pipeline:
     def from_dir(cls, spark: SparkSession, data_dir: str, **kw) -> "Pipeline":
         return cls(spark, Tables.load(spark, data_dir), **kw)
 
+    # Tables that depend only on the input, not on target, force or history scope.
+    SHARED = (
+        "workbook_catalog", "file_periods", "classify_lens", "sheet_inventory", "validate_file_periods",
+        "column_audit", "collapsed", "unpivot_summary", "file_month_totals", "summary_period_files",
+        "bad_date_files",
+    )
+
+    def variant(self, **options) -> "Pipeline":
+        """The same input with other run options, reusing the tables that do not depend on them."""
+        kw = dict(settings=self.s, target=self.target, force=self.force, materialize=self.materialize,
+                  history_scope=self.history_scope)
+        kw.update(options)
+        other = Pipeline(self.spark, self.t, **kw)
+        for name in self.SHARED:
+            other.__dict__[name] = getattr(self, name)
+        return other
+
     # -- files -----------------------------------------------------------------
     @cached_property
     def workbook_catalog(self) -> DataFrame:

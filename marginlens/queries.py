@@ -13,6 +13,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginlens.operators import compare
 from marginlens.plans import jobs
@@ -27,7 +28,10 @@ def pipeline(spark: SparkSession, data_dir: str, **options) -> Pipeline:
     """The shared pipeline of a data folder (one per session, folder and options)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(sorted(options.items())))
     if key not in _PIPELINES:
-        _PIPELINES[key] = Pipeline.from_dir(spark, data_dir, **options)
+        if options:
+            _PIPELINES[key] = pipeline(spark, data_dir).variant(**options)
+        else:
+            _PIPELINES[key] = Pipeline.from_dir(spark, data_dir)
     return _PIPELINES[key]
 
 
@@ -326,7 +330,9 @@ def read_package(spark, data_dir):
     p = pipeline(spark, data_dir)
     root = job_root(spark, "package")
     jobs.write_package(p, root)
-    return jobs.read_package(spark, root, "sku_comparisons_mom")
+    written = p.package_parts()["sku_comparisons_mom"]
+    schema = written.withColumn("write_id", F.lit("")).schema
+    return jobs.read_package(spark, root, "sku_comparisons_mom", schema)
 
 
 def commit_run_ledger(spark, data_dir):
