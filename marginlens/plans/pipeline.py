@@ -39,7 +39,7 @@ class Pipeline:
         self.target = target
         self.force = force
         self.materialize = materialize
-        # "checked": runs that pass the checks up to the anchors enter history;
+        # "checked": every run that passes both anchor checks enters history;
         # "complete": only runs whose package the job writes (the monthly job).
         self.history_scope = history_scope
         if materialize:
@@ -350,7 +350,7 @@ class Pipeline:
         """Runs that enter history (see `history_scope`)."""
         if self.history_scope == "complete":
             return self.run_status.join(self.outcomes.where(F.col("outcome") == "complete").select(*RUN), RUN, "left_semi")
-        return self.run_status.where(F.col("sku_ok") & F.col("summary_ok") & ~F.col("anchor_fail"))
+        return self.run_status.where(~F.col("anchor_fail"))
 
     @cached_property
     def bad_date_files(self) -> DataFrame:
