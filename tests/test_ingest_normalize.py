@@ -13,6 +13,7 @@ def _audit_ok(spark, file_ids):
 
 
 def test_collapse_sums_duplicates_and_keeps_first_text(spark):
+    # Made-up SKU lines: a split line for A, two months, an inactive SKU and a total line.
     rows = [
         sku_row(1, 1, "A", "2", "10", "1", theme=None),
         sku_row(1, 2, "A", "3", "20", "2", theme="T2"),
@@ -34,6 +35,7 @@ def test_collapse_sums_duplicates_and_keeps_first_text(spark):
 
 
 def test_junk_cells_are_zero_and_case_matters(spark):
+    # Made-up sheet lines with deliberately broken cells, as spreadsheet exports produce them.
     rows = [
         sku_row(2, 1, "X", "-", "N/A", "TBD", ad_cost="#REF!"),
         sku_row(2, 2, "x", " 1.5e1 ", "  ", None),
@@ -63,6 +65,7 @@ def test_column_audit_orders_missing_and_keeps_unknown(spark):
 
 
 def test_file_names_periods_and_lens(spark):
+    # Made-up upload names covering each naming style and each way a name is rejected.
     names = [
         (1, "Shop_2026_03_vs_2026_04.xlsm"), (2, "Shop 2026.04 vs 2026.03.xlsm"),
         (3, "Shop 2025-04 vs 2026-04.XLSM"), (4, "Shop 2026_13_vs_2026_04.xlsm"),
