@@ -32,7 +32,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, tables: Tables, settings: Settings = DEFAULTS,
                  target: str | None = None, force: bool = False, materialize: bool = True,
-                 history_scope: str = "checked"):
+                 history_scope: str = "checked", history_from: "Pipeline | None" = None):
         self.spark = spark
         self.t = tables
         self.s = settings
@@ -42,6 +42,9 @@ class Pipeline:
         # "checked": every run that passes both anchor checks enters history;
         # "complete": only runs whose package the job writes (the monthly job).
         self.history_scope = history_scope
+        # Where trailing rules read history from; a month-targeted job reads the
+        # history of all months (it only ever looks strictly backwards).
+        self.history_from = history_from
         if materialize:
             ensure_checkpoint_dir(spark)
 
@@ -67,7 +70,7 @@ class Pipeline:
     def variant(self, **options) -> "Pipeline":
         """The same input with other run options, reusing the tables that do not depend on them."""
         kw = dict(settings=self.s, target=self.target, force=self.force, materialize=self.materialize,
-                  history_scope=self.history_scope)
+                  history_scope=self.history_scope, history_from=self.history_from)
         kw.update(options)
         other = Pipeline(self.spark, self.t, **kw)
         for name in self.SHARED:
@@ -371,16 +374,20 @@ class Pipeline:
     def run_history(self, ingested_at=None) -> DataFrame:
         return history.run_history_rows(self.recorded_runs, ingested_at)
 
+    @cached_property
+    def _history(self) -> "Pipeline":
+        return self.history_from if self.history_from is not None else self
+
     @cached_property
     def trailing_periods(self) -> DataFrame:
-        return history.trailing_periods(self.run_history(), self.pending_runs(), self.s.trailing_n)
+        return history.trailing_periods(self._history.run_history(), self.pending_runs(), self.s.trailing_n)
 
     @cached_property
     def sku_history(self) -> DataFrame:
-        return history.sku_history(self.record_periods, self.sku_economics, self.s.trailing_n)
+        return history.sku_history(self._history.record_periods, self.sku_economics, self.s.trailing_n)
 
     def channel_history(self, line_item: str | None = None) -> DataFrame:
-        return history.channel_history(self.channel_line_history, self.trailing_periods, line_item)
+        return history.channel_history(self._history.channel_line_history, self.trailing_periods, line_item)
 
     @cached_property
     def trailing_means(self) -> DataFrame:
@@ -388,7 +395,7 @@ class Pipeline:
 
     @cached_property
     def sku_trend_series(self) -> DataFrame:
-        return history.sku_trend_series(self.record_periods)
+        return history.sku_trend_series(self._history.record_periods)
 
     @cached_property
     def top_trend_series(self) -> DataFrame:

@@ -381,7 +381,8 @@ def report_inputs(spark, data_dir):
 # -- jobs ---------------------------------------------------------------------------
 def monthly_package_run(spark, data_dir):
     """The monthly job for each shop's latest month, writing under a fresh folder."""
-    p = pipeline(spark, data_dir, target="latest", history_scope="complete")
+    every_month = pipeline(spark, data_dir, force=True, history_scope="complete")
+    p = pipeline(spark, data_dir).variant(target="latest", history_scope="complete", history_from=every_month)
     return jobs.monthly_package_run(p, job_root(spark, "monthly"))
 
 
