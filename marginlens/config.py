@@ -154,7 +154,7 @@ SCHEMA_VERSION = "1.0.0"
 
 @dataclass(frozen=True)
 class Settings:
-    """Thresholds of the analytics; defaults follow the original tool."""
+    """Thresholds and list sizes of the analytics, with their default values."""
 
     gate_floor: float = 100.0
     gate_share: float = 0.01
