@@ -18,17 +18,27 @@ FILE_MONTHS_PATTERN = r"(\d{4})[._-](\d{2})[_\s]*vs[_\s]*(\d{4})[._-](\d{2})"
 
 # Exact decimal used to add amounts, so sums do not depend on row order.
 EXACT = "decimal(38,10)"
+# White space trimmed around cell text: blank, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+# Characters a plain number may use; the decimal cast then checks their order.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def number_or_null(text: Column) -> Column:
-    """The exact decimal a cell spells after trimming; null for anything else."""
+    """The exact decimal a cell spells after trimming; null for anything else.
+
+    Equivalent to matching `NUMBER_PATTERN` and casting, without a regular
+    expression per cell: only ASCII number characters may appear, and the
+    decimal cast accepts exactly the sign / digits / fraction / exponent form.
+    """
     t = strip_ws(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT))
+    only_number_chars = F.length(F.translate(t, NUMBER_CHARS, "")) == 0
+    return F.when(only_number_chars & (F.length(t) > 0), t.try_cast(EXACT))
 
 
 def number_or_zero(text: Column) -> Column:
@@ -36,6 +46,21 @@ def number_or_zero(text: Column) -> Column:
     return F.coalesce(number_or_null(text), F.lit(0).cast(EXACT))
 
 
+# Amounts are added as whole millionths in a long: exact, order-independent,
+# and on Spark's fast fixed-width aggregation path (up to 9.2e12 per sum).
+MICROS = 1_000_000
+
+
+def micros_or_zero(text: Column) -> Column:
+    """A cell's number in millionths (rounded half up at the sixth place); junk is 0."""
+    return F.coalesce(F.round(number_or_null(text), 6) * MICROS, F.lit(0)).cast("long")
+
+
+def from_micros(col: Column) -> Column:
+    """Millionths back to a double (the nearest double to the exact value)."""
+    return col.cast("double") / MICROS
+
+
 def month_start(year: Column, month: Column) -> Column:
     """First day of a month given as digit strings; null when the month is not 01-12."""
     m = month.cast("int")
@@ -46,10 +71,13 @@ def month_start(year: Column, month: Column) -> Column:
 
 
 def date_range_period(text: Column) -> Column:
-    """Start month of the first date range found anywhere in `text`, or null."""
-    year = F.regexp_extract(text, DATE_RANGE_PATTERN, 3)
-    month = F.regexp_extract(text, DATE_RANGE_PATTERN, 1)
-    return F.when(text.rlike(DATE_RANGE_PATTERN), month_start(year, month))
+    """Start month of the first date range found anywhere in `text`, or null.
+
+    One regular-expression search per value: the match starts with the
+    fixed-width start date 'MM/DD/YYYY', so month and year are substrings.
+    """
+    match = F.regexp_extract(text, DATE_RANGE_PATTERN, 0)
+    return F.when(F.length(match) > 0, month_start(F.substring(match, 7, 4), F.substring(match, 1, 2)))
 
 
 def date_range_periods(text: Column) -> Column:

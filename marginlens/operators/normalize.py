@@ -3,8 +3,8 @@
 The SKU sheet is the largest table.  It arrives clustered by `file_id` (see
 `sources.tables`), and every step here groups by a key that starts with
 `file_id`, so copies are dropped, lines collapsed and files checked without
-another shuffle.  Amounts are added as exact decimals and only turned into
-doubles at the end, so results do not depend on partitioning.
+another shuffle.  Amounts are added as exact whole millionths and only turned
+into doubles at the end, so results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginlens.config import ADDITIVE_COLUMNS, TEXT_COLUMNS
 from marginlens.functions.parsing import (
-    date_range_period, number_or_null, number_or_zero, strip_ws,
+    date_range_period, from_micros, micros_or_zero, number_or_null, strip_ws,
 )
 
 
@@ -24,12 +24,12 @@ def parse_period(sku_sheet: DataFrame) -> DataFrame:
 
 
 def clean_rows_exact(sku_sheet: DataFrame) -> DataFrame:
-    """Rows with a SKU; additive cells as exact decimals (junk and blanks are 0)."""
+    """Rows with a SKU; additive cells as exact millionths in longs (junk and blanks are 0)."""
     return sku_sheet.where(F.col("sku").isNotNull()).select(
         "file_id", "row_idx",
         date_range_period(F.col("date_range")).alias("period"),
         "sku", *TEXT_COLUMNS,
-        *[number_or_zero(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
+        *[micros_or_zero(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
     )
 
 
@@ -38,7 +38,7 @@ def clean_sku_rows(sku_sheet: DataFrame) -> DataFrame:
     exact = clean_rows_exact(sku_sheet)
     return exact.select(
         "file_id", "row_idx", "period", "sku", *TEXT_COLUMNS,
-        *[F.col(c).cast("double").alias(c) for c in ADDITIVE_COLUMNS],
+        *[from_micros(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
     )
 
 
@@ -51,14 +51,15 @@ def collapse_skus(sku_sheet: DataFrame, audit: DataFrame) -> DataFrame:
     """
     ok_files = audit.where("ok").select("file_id")
     rows = clean_rows_exact(sku_sheet).join(ok_files, "file_id", "left_semi")
+    # min_by skips rows whose ordering is null, so each text column comes from
+    # the first row where it is present.
     first_text = [
-        F.min(F.when(F.col(c).isNotNull(), F.struct(F.col("row_idx"), F.col(c).alias("v"))))
-        .getField("v").alias(c)
+        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_idx"))).alias(c)
         for c in TEXT_COLUMNS
     ]
     grouped = rows.groupBy("file_id", "period", "sku").agg(
         *first_text,
-        *[F.sum(c).cast("double").alias(c) for c in ADDITIVE_COLUMNS],
+        *[from_micros(F.sum(c)).alias(c) for c in ADDITIVE_COLUMNS],
         F.count(F.lit(1)).alias("n_rows"),
     )
     # Reject a whole file when any kept row lacks a period; the window runs on

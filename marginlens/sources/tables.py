@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marginlens.config import KNOWN_SKU_HEADERS, PER_UNIT_COLUMNS
@@ -96,16 +97,21 @@ ROW_KEYS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table `<data_dir>/<name>.parquet` with its declared schema."""
+    """Read one input table `<data_dir>/<name>.parquet` with its declared schema.
+
+    Copies of a line (equal on the table's key) are dropped by numbering the
+    rows of each key; for the SKU sheet this runs inside the `file_id`
+    clustering that every later per-file step reuses, so it adds no shuffle.
+    The ten per-unit SKU columns are never used and are not read.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     keys = ROW_KEYS.get(name)
     if keys is None:
         return df
     if name == "sku_sheet":
-        # Workbook lines are bounded by a sheet, so clustering on the file keeps
-        # every later per-file step (dedup, collapse, file checks) shuffle-free.
-        df = df.repartition("file_id")
-    return df.dropDuplicates(list(keys))
+        df = df.select(*[c for c in df.columns if c not in PER_UNIT_COLUMNS]).repartition("file_id")
+    first = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 @dataclass
