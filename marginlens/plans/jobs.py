@@ -54,7 +54,9 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
     parts = p.package_parts(has_context)
     trends = p.sku_trend_series
     for name, df in parts.items():
-        rows = _stamp(df.join(written, RUN, "left_semi"), write_id)
+        # One task per run partition: a run's component is bounded by one sheet,
+        # and the write makes one file per run instead of one per input task.
+        rows = _stamp(df.join(written, RUN, "left_semi"), write_id).repartition(*RUN)
         writer = rows.write.mode("overwrite").partitionBy(*RUN)
         if name in CSV_COMPONENTS:
             writer.option("header", "true").option("nullValue", "").csv(os.path.join(root, "csv", name))
@@ -65,7 +67,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
         written.join(trends, "marketplace")
         .where(F.col("period_end") <= F.last_day("period"))
     )
-    _stamp(run_trends, write_id).write.mode("overwrite").partitionBy(*RUN).parquet(
+    _stamp(run_trends, write_id).repartition(*RUN).write.mode("overwrite").partitionBy(*RUN).parquet(
         os.path.join(root, "parquet", "sku_historical_trends"))
     _stamp(manifest, write_id).write.mode("overwrite").partitionBy(*RUN).parquet(os.path.join(root, "manifest"))
     return manifest
@@ -96,7 +98,7 @@ def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Colum
     """Write SKU, channel-line and run history of `runs`, replacing earlier records of them."""
     sku = p.record_periods.join(runs.select("marketplace", F.col("period").alias("period_start")),
                                 ["marketplace", "period_start"], "left_semi")
-    sku.write.mode("overwrite").partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "sku"))
+    sku.repartition("marketplace", "period_start").write.mode("overwrite").partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "sku"))
     lines = p.channel_line_history.join(runs.select("marketplace", F.col("period").alias("month")),
                                         ["marketplace", "month"], "left_semi")
     lines.write.mode("overwrite").partitionBy("marketplace", "month").parquet(os.path.join(root, "history", "channel"))

@@ -67,13 +67,22 @@ class Pipeline:
         "bad_date_files",
     )
 
+    # Tables that depend on the run set (target) but not on force or history.
+    SAME_RUNS = (
+        "pair_lenses", "runs", "role_rows", "summary_by_role", "sku_economics", "segment_thresholds",
+        "economics_with_thresholds", "aligned", "materiality_gate", "deltas_gate", "structural_movers",
+        "cost_bridge_lines", "cost_bridge_reconcile", "revenue_bridge", "channel_kpis", "anchor_check_catalog",
+        "anchor_check_active", "anchor_failures", "run_status", "diagnostic_totals", "dq_report", "sku_comparisons",
+    )
+
     def variant(self, **options) -> "Pipeline":
         """The same input with other run options, reusing the tables that do not depend on them."""
         kw = dict(settings=self.s, target=self.target, force=self.force, materialize=self.materialize,
                   history_scope=self.history_scope, history_from=self.history_from)
         kw.update(options)
         other = Pipeline(self.spark, self.t, **kw)
-        for name in self.SHARED:
+        shared = self.SHARED + (self.SAME_RUNS if other.target == self.target else ())
+        for name in shared:
             other.__dict__[name] = getattr(self, name)
         return other
 
