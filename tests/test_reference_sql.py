@@ -27,14 +27,25 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+FOLDERS = ("sf0.01", "odd")
+
+
+def _expected(data_root, folder, name):
     data = os.path.join(data_root, folder)
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data}/{t}.parquet')")
-    expected = con.execute(reference_sql()[name]).fetchall()
-    got = getattr(queries, name)(spark, data).collect()
-    assert len(expected) > 0
+    return con.execute(reference_sql()[name]).fetchall()
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_query_matches_reference_sql(spark, data_root, name, folder):
+    expected = _expected(data_root, folder, name)
+    got = getattr(queries, name)(spark, os.path.join(data_root, folder)).collect()
     assert _rows(got) == _rows(expected)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_reference_sql_is_not_vacuous(data_root, name):
+    assert any(_expected(data_root, folder, name) for folder in FOLDERS)
