@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,23 +54,30 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
     manifest = p.package_components.join(written, RUN, "left_semi")
     parts = p.package_parts(has_context)
     trends = p.sku_trend_series
-    for name, df in parts.items():
+
+    def component_writer(name: str, df: DataFrame):
         # One task per run partition: a run's component is bounded by one sheet,
         # and the write makes one file per run instead of one per input task.
         rows = _stamp(df.join(written, RUN, "left_semi"), write_id).repartition(*RUN)
-        writer = rows.write.mode("overwrite").partitionBy(*RUN)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN)
         if name in CSV_COMPONENTS:
-            writer.option("header", "true").option("nullValue", "").csv(os.path.join(root, "csv", name))
-        else:
-            writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
+            # Keys that differ only in surrounding spaces are distinct SKUs: keep the spaces.
+            return lambda: (writer.option("header", "true").option("nullValue", "")
+                            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+                            .csv(os.path.join(root, "csv", name)))
+        return lambda: writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
+
     # Trend history per run: the shop's series up to the run's month.
     run_trends = (
         written.join(trends, "marketplace")
         .where(F.col("period_end") <= F.last_day("period"))
     )
-    _stamp(run_trends, write_id).repartition(*RUN).write.mode("overwrite").partitionBy(*RUN).parquet(
-        os.path.join(root, "parquet", "sku_historical_trends"))
-    _stamp(manifest, write_id).write.mode("overwrite").partitionBy(*RUN).parquet(os.path.join(root, "manifest"))
+    trend_writer = _stamp(run_trends, write_id).repartition(*RUN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN)
+    writes = [component_writer(name, df) for name, df in parts.items()]
+    writes.append(lambda: trend_writer.parquet(os.path.join(root, "parquet", "sku_historical_trends")))
+    run_concurrently(writes)
+    # The manifest names the write only after every component of it is in place.
+    _stamp(manifest, write_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN).parquet(os.path.join(root, "manifest"))
     return manifest
 
 
@@ -86,7 +94,8 @@ def read_package(spark: SparkSession, root: str, component: str, schema=None) ->
     if component == "sku_historical_trends":
         df = spark.read.parquet(os.path.join(root, "parquet", component))
     elif component in CSV_COMPONENTS:
-        reader = spark.read.option("header", "true").option("nullValue", "")
+        reader = (spark.read.option("header", "true").option("nullValue", "")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
         df = (reader.schema(schema) if schema is not None else reader).csv(os.path.join(root, "csv", component))
     else:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -94,17 +103,34 @@ def read_package(spark: SparkSession, root: str, component: str, schema=None) ->
     return df.join(current, [*RUN, "write_id"], "left_semi")
 
 
+def run_concurrently(actions: list, workers: int = 4) -> None:
+    """Run independent Spark actions (writes) as concurrent jobs and wait for all of them.
+
+    Each action is a separate job; submitting them together lets the
+    scheduler overlap their stages instead of paying each job's start-up in
+    turn.  The first failure is raised after every action has finished.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Column | None = None) -> None:
     """Write SKU, channel-line and run history of `runs`, replacing earlier records of them."""
     sku = p.record_periods.join(runs.select("marketplace", F.col("period").alias("period_start")),
                                 ["marketplace", "period_start"], "left_semi")
-    sku.repartition("marketplace", "period_start").write.mode("overwrite").partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "sku"))
     lines = p.channel_line_history.join(runs.select("marketplace", F.col("period").alias("month")),
                                         ["marketplace", "month"], "left_semi")
-    lines.write.mode("overwrite").partitionBy("marketplace", "month").parquet(os.path.join(root, "history", "channel"))
     recs = p.run_history(ingested_at).join(runs.select("marketplace", F.col("period").alias("period_start")),
                                            ["marketplace", "period_start"], "left_semi")
-    recs.write.mode("overwrite").partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "runs"))
+    run_concurrently([
+        lambda: sku.repartition("marketplace", "period_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "sku")),
+        lambda: lines.repartition("marketplace", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("marketplace", "month").parquet(os.path.join(root, "history", "channel")),
+        lambda: recs.repartition("marketplace", "period_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "runs")),
+    ])
 
 
 def commit_run_ledger(ledger: DataFrame, written_runs: DataFrame, generated_at: F.Column | None = None) -> DataFrame:
