@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginlens.llm.text import Block, mix, window_hash, with_columns
+from marginlens.llm.text import Block, distinct, mix, window_hash, with_columns
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -61,11 +61,7 @@ def _repeats(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _distinct(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     """How many different hashes each text has."""
-    order = np.lexsort((hashes, owner))
-    o, h = owner[order], hashes[order]
-    new = np.ones(len(h), bool)
-    new[1:] = (o[1:] != o[:-1]) | (h[1:] != h[:-1])
-    return np.bincount(o[new], minlength=n)
+    return np.bincount(distinct(owner, hashes)[0], minlength=n)
 
 
 def document_statistics(block: Block) -> dict[str, np.ndarray]:

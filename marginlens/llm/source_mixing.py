@@ -31,7 +31,8 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = TO
     Weights go to the sources in the order of their names, null last, and repeat.
     """
     everything = Window.partitionBy()
-    before = Window.orderBy("fills_at", "place").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("fills_at", "place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") - 1) % len(weights) + 1)
     ranked = (
@@ -42,8 +43,9 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = TO
     left = total * F.sum("source_size").over(everything) - F.coalesce(most * F.sum("source_size").over(before), F.lit(0.0))
     level = left / (F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
     leveled = ranked.withColumn("level", level)
-    level = F.min(F.when(F.col("level") <= F.col("fills_at") * (1 + 1e-12), F.col("level"))).over(everything)
-    return leveled.withColumn("level", level).select(
+    enough = F.when(F.col("level") <= F.col("fills_at") * (1 + 1e-12), F.col("level"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return leveled.withColumn("level", F.first(enough, ignorenulls=True).over(whole)).select(
         "source", "source_size",
         F.least(most * F.col("source_size"), F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0))).alias("target"),
     )

@@ -53,6 +53,13 @@ def window_hash(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different (text, hash) pairs of a block, in order; 48 bits of each hash remain."""
+    keys = np.sort((owner.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
+    return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64(2**48 - 1)
+
+
 class Block:
     """Neighbouring texts of a column as one byte array; `offsets` bound the texts."""
 
@@ -130,11 +137,11 @@ def with_columns(
             for f in fields:
                 parts = [m[f.name] for m in made]
                 kind = batch.schema.field(at).type if f.dataType == T.StringType() else None
-                joined = np.concatenate(parts) if parts else np.zeros(0, float)
+                joined = np.concatenate(parts) if parts else np.zeros(0, object)
                 columns.append(pa.array(joined, type=kind or _ARROW[type(f.dataType)]))
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
 
     return source.mapInArrow(run, schema)
 
 
-_ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(), T.BinaryType: pa.binary()}
+_ARROW = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(), T.BinaryType: pa.binary(), T.ArrayType: pa.list_(pa.int64())}
