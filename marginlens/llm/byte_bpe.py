@@ -33,9 +33,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters of a chunk, and of its overlap with the next one.
 CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: Pre-tokens whose tokens a worker remembers, and the longest of them.
-MEMORY, LONGEST = 300_000, 64
+MEMORY, LONGEST = 150_000, 64
 #: Bytes of ids or texts in one output batch, about.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 class Tokenizer(dict):

@@ -26,35 +26,40 @@ WORD_WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _templates(words: Column) -> Column:
-    """Hashes of the templates that stand for a line."""
-    n = F.size(words)
-    whole = F.xxhash64(n, F.lit(-1), words)
-    third = F.ceil((n - LEADING) / 3).cast("int")
+def _words_apart(line: Column) -> Column:
+    """The line with one space between words, words with digits as one sign."""
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for space in ("  ", "\t", "\r", "\x0b", "\x0c"):
+        uneven = uneven | line.contains(space)
+    even = F.when(uneven, F.trim(F.regexp_replace(line, SPACES, " "))).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(even, WORD_WITH_DIGIT, "<*>")).otherwise(even)
+
+
+def _templates(line: str, n: str) -> Column:
+    """Hashes of the templates that stand for a line of n words."""
+    whole = F.xxhash64(F.lit(-1), line)
     stretches = []
     for i in range(3):
-        start = LEADING + third * i
-        rest = F.slice(words, F.least(start + third, n - 1) + 1, n)
-        stretches.append(F.xxhash64(n, F.lit(i), F.slice(words, F.lit(1), start), rest))
-    return F.when(n >= GENERALISED_FROM, F.array(whole, *stretches)).otherwise(F.array(whole))
+        first = f"int({LEADING} + ceil(({n} - {LEADING}) / 3) * {i})"
+        after = f"int({n} - least({first} + ceil(({n} - {LEADING}) / 3), {n}))"
+        rest = F.expr(f"if({after} > 0, substring_index({line}, ' ', -{after}), '')")
+        stretches.append(F.xxhash64(F.col(n), F.lit(i), F.expr(f"substring_index({line}, ' ', {first})"), rest))
+    return F.when(F.col(n) >= GENERALISED_FROM, F.array(whole, *stretches)).otherwise(F.array(whole))
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS) -> DataFrame:
     """`docs` (doc_id, text, ...) without recurring lines, plus n_dropped_lines, which replaces such a column."""
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_dropped_lines")
-    line = F.col("line")
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, WORD_WITH_DIGIT, "<*>")).otherwise(line)
-    words = F.filter(F.split(masked, SPACES), lambda w: w != "")
     texts = docs.filter("text is not null").select(F.xxhash64("text").alias("text_id"), "doc_id", "text")
     lines = (
         texts.select("text_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("text_id", "doc_id", "line_no", words.alias("words"))
-        .filter(F.size("words") >= min_words)
+        .select("text_id", "doc_id", "line_no", _words_apart(F.col("line")).alias("line"))
+        .withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+        .filter(F.col("n") >= min_words)
         .select(
-            "text_id", "doc_id", "line_no",
-            F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
-            _templates(F.col("words")).alias("templates"),
+            "text_id", "doc_id", "line_no", _templates("line", "n").alias("templates"),
+            F.xxhash64("n", F.substring_index("line", " ", LEADING)).alias("leaf"),
         ).checkpoint()
     )
     shared = lines.groupBy("leaf").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).filter("a < b")
