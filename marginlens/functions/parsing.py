@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # A 'MM/DD/YYYY - MM/DD/YYYY' date range, white space allowed around the hyphen.
 DATE_RANGE_PATTERN = r"(\d{2})/(\d{2})/(\d{4})\s*-\s*(\d{2})/(\d{2})/(\d{4})"
 # Two year-month pairs around 'vs', as workbook file names carry them.
 FILE_MONTHS_PATTERN = r"(\d{4})[._-](\d{2})[_\s]*vs[_\s]*(\d{4})[._-](\d{2})"
 
-# Exact decimal used to add amounts, so sums do not depend on row order.
+# Decimal in which doubles are rounded.
 EXACT = "decimal(38,10)"
 # White space trimmed around cell text: blank, tab, line feed, carriage return, form feed, vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -30,35 +28,31 @@ def strip_ws(col: Column) -> Column:
 
 
 def number_or_null(text: Column) -> Column:
-    """The exact decimal a cell spells after trimming; null for anything else.
+    """The double nearest to the number that a cell spells after trimming; null for anything else.
 
-    Equivalent to matching `NUMBER_PATTERN` and casting, without a regular
-    expression per cell: only ASCII number characters may appear, and the
-    decimal cast accepts exactly the sign / digits / fraction / exponent form.
+    A number has an optional sign, digits, and an optional fraction and exponent.
+    Only their characters may appear, and the cast accepts them in that order alone.
     """
     t = strip_ws(text)
     only_number_chars = F.length(F.translate(t, NUMBER_CHARS, "")) == 0
-    return F.when(only_number_chars & (F.length(t) > 0), t.try_cast(EXACT))
+    return F.when(only_number_chars & (F.length(t) > 0), t.try_cast("double"))
 
 
 def number_or_zero(text: Column) -> Column:
     """As `number_or_null`, with blank, junk and null cells read as 0."""
-    return F.coalesce(number_or_null(text), F.lit(0).cast(EXACT))
+    return F.coalesce(number_or_null(text), F.lit(0.0))
 
 
-# Amounts are added as whole millionths in a long: exact, order-independent,
-# and on Spark's fast fixed-width aggregation path (up to 9.2e12 per sum).
-MICROS = 1_000_000
+def exact_sum(col: Column) -> Column:
+    """The sum of doubles, free of rounding for amounts with up to six decimals.
 
-
-def micros_or_zero(text: Column) -> Column:
-    """A cell's number in millionths (rounded half up at the sixth place); junk is 0."""
-    return F.coalesce(F.round(number_or_null(text), 6) * MICROS, F.lit(0)).cast("long")
-
-
-def from_micros(col: Column) -> Column:
-    """Millionths back to a double (the nearest double to the exact value)."""
-    return col.cast("double") / MICROS
+    Such amounts are added as whole millionths, so their order doesn't matter; longer
+    or very large numbers are added as they are.
+    """
+    millionths = F.rint(col * 1e6)
+    whole = (F.abs(col) < 1e8) & (millionths / 1e6 == col)
+    rest = F.sum(F.when(whole, 0.0).otherwise(col))
+    return F.sum(F.when(whole, millionths.cast("long")).otherwise(F.lit(0))).cast("double") / 1e6 + rest
 
 
 def month_start(year: Column, month: Column) -> Column:
@@ -90,10 +84,6 @@ def date_range_periods(text: Column) -> Column:
     return F.filter(months, lambda d: d.isNotNull())
 
 
-def to_double(col: Column) -> Column:
-    return col.cast("double")
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den, null when the denominator is zero or either side is null."""
     return F.when(den != 0, num / den)

@@ -127,7 +127,9 @@ def fit_tagger(texts: list[str], steps: int = 350) -> SequenceTagger:
         spans, failed = pattern_spans(text)
         starts, found = windows(text)
         own = np.concatenate((np.zeros(edge, int), span_tags(len(text), spans), np.zeros(WINDOW, int)))
-        unsure = np.concatenate((np.zeros(edge, int), span_tags(len(text), [(0, *f) for f in failed if f[1] - f[0] > 7]), np.zeros(WINDOW, int)))
+        # A match that failed its check may still be a span that was mistyped: such windows teach nothing.
+        open_ = [(0, i, j) for i, j in failed if j - i > SHORTEST and not any(i < b and a < j for _, a, b in spans)]
+        unsure = np.concatenate((np.zeros(edge, int), span_tags(len(text), open_), np.zeros(WINDOW, int)))
         clear = ~unsure[starts[:, None] + np.arange(WINDOW)].any(axis=1)
         rows.append(found[clear])
         tags.append(own[starts[clear][:, None] + np.arange(WINDOW)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marginlens.config import ADDITIVE_COLUMNS, TEXT_COLUMNS
 from marginlens.functions.parsing import (
-    date_range_period, from_micros, micros_or_zero, number_or_null, strip_ws,
+    date_range_period, exact_sum, number_or_null, number_or_zero, strip_ws,
 )
 
 
@@ -23,22 +23,13 @@ def parse_period(sku_sheet: DataFrame) -> DataFrame:
     return sku_sheet.select("file_id", "row_idx", date_range_period(F.col("date_range")).alias("period"))
 
 
-def clean_rows_exact(sku_sheet: DataFrame) -> DataFrame:
-    """Rows with a SKU; additive cells as exact millionths in longs (junk and blanks are 0)."""
+def clean_sku_rows(sku_sheet: DataFrame) -> DataFrame:
+    """Rows with a SKU, with the 24 additive cells as numbers (junk and blanks are 0), without per-unit columns."""
     return sku_sheet.where(F.col("sku").isNotNull()).select(
         "file_id", "row_idx",
         date_range_period(F.col("date_range")).alias("period"),
         "sku", *TEXT_COLUMNS,
-        *[micros_or_zero(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
-    )
-
-
-def clean_sku_rows(sku_sheet: DataFrame) -> DataFrame:
-    """Rows with a SKU, with the 24 additive cells as numbers and per-unit columns dropped."""
-    exact = clean_rows_exact(sku_sheet)
-    return exact.select(
-        "file_id", "row_idx", "period", "sku", *TEXT_COLUMNS,
-        *[from_micros(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
+        *[number_or_zero(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
     )
 
 
@@ -50,7 +41,7 @@ def collapse_skus(sku_sheet: DataFrame, audit: DataFrame) -> DataFrame:
     has no readable month are dropped whole.
     """
     ok_files = audit.where("ok").select("file_id")
-    rows = clean_rows_exact(sku_sheet).join(ok_files, "file_id", "left_semi")
+    rows = clean_sku_rows(sku_sheet).join(ok_files, "file_id", "left_semi")
     # min_by skips rows whose ordering is null, so each text column comes from
     # the first row where it is present.
     first_text = [
@@ -59,7 +50,7 @@ def collapse_skus(sku_sheet: DataFrame, audit: DataFrame) -> DataFrame:
     ]
     grouped = rows.groupBy("file_id", "period", "sku").agg(
         *first_text,
-        *[from_micros(F.sum(c)).alias(c) for c in ADDITIVE_COLUMNS],
+        *[exact_sum(F.col(c)).alias(c) for c in ADDITIVE_COLUMNS],
         F.count(F.lit(1)).alias("n_rows"),
     )
     # Reject a whole file when any kept row lacks a period; the window runs on
@@ -115,7 +106,7 @@ def unpivot_summary(summary_cells: DataFrame) -> DataFrame:
     )
     return latest.join(header, "file_id").select(
         "file_id", "period", "line_item",
-        number_or_null(F.get(F.col("cells"), F.col("pos"))).cast("double").alias("value"),
+        number_or_null(F.get(F.col("cells"), F.col("pos"))).alias("value"),
     )
 
 

@@ -35,7 +35,7 @@ def usable_rows(diagnostic_rows: DataFrame) -> DataFrame:
     """Diagnostic rows with a numeric period code (truncated toward zero) and an amount."""
     code = number_or_null(F.col("period_code")).try_cast("long")
     amount = F.when(F.col("sheet_name") == UNMAPPED_PAYOUT, F.lit(0.0)).otherwise(
-        number_or_zero(F.col("amount")).cast("double"))
+        number_or_zero(F.col("amount")))
     return (
         diagnostic_rows.where(F.col("sheet_name").isin(*DIAGNOSTIC_SHEETS))
         .select("file_id", "sheet_name", "row_idx", code.alias("code"), amount.alias("amount"))
