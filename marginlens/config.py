@@ -94,9 +94,7 @@ COST_SETUP_COMPONENTS = (
 SEGMENTS = ("PauseAds", "Scale", "TestMore", "Fix", "Deprioritize", "Steady")
 SEGMENT_DISPLAY = {"TestMore": "Test More", "PauseAds": "Pause Ads"}
 
-LENSES = ("mom", "yoy")
 LENS_MONTHS = {"mom": 1, "yoy": 12}
-ROLES = ("current", "mom_baseline", "yoy_baseline")
 
 FLAG_CATEGORIES = ("trend", "margin", "ad", "data_integrity", "caution")
 # Order in which rule families are reported.
@@ -137,12 +135,7 @@ KNOWN_DQ_CODES = (
     "ad_cost_mapping_gap", "yoy_bridge_residual",
 )
 
-# Package components, and those whose absence the audit notes.
-PACKAGE_COMPONENTS = (
-    "channel_metrics", "sku_metrics_current", "sku_comparisons_mom",
-    "sku_comparisons_yoy", "anomaly_flags", "data_quality_warnings",
-    "sku_historical_trends", "run_metadata",
-)
+# Package components whose absence the audit notes.
 AUDITED_COMPONENTS = (
     "run_metadata", "sku_metrics_current", "sku_comparisons_mom",
     "sku_comparisons_yoy", "sku_historical_trends", "anomaly_flags",
@@ -170,7 +163,6 @@ class Settings:
     disagreements_n: int = 8
     trend_top_n: int = 5
     audit_tolerance: float = 0.1
-    header_scan_rows: int = 25
 
 
 DEFAULTS = Settings()

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.config import SCHEMA_VERSION
-from marginlens.operators import ingest
 from marginlens.plans.pipeline import Pipeline
 
 log = logging.getLogger(__name__)
 RUN = ["marketplace", "period"]
 
 OUTCOME_COLUMNS = ["marketplace", "period", "outcome", "mom_source", "yoy_source"]
-# Tabular components are written as CSV (null = empty cell); the others as JSON records.
+# Tabular components are written as CSV; the others as JSON records.
 CSV_COMPONENTS = ("sku_metrics_current", "sku_comparisons_mom", "sku_comparisons_yoy")
 
 
@@ -35,6 +34,13 @@ def run_outcomes(p: Pipeline) -> DataFrame:
     return p.outcomes
 
 
+#: Empty text, line breaks, quotes and surrounding spaces of keys come back as they were; \N is null.
+CSV_FORMAT = {
+    "header": "true", "nullValue": "\\N", "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def _stamp(df: DataFrame, write_id: str) -> DataFrame:
     return df.withColumn("write_id", F.lit(write_id))
 
@@ -45,7 +51,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
 
     Only runs with channel KPIs are written (the KPIs are validated first, in
     the same plan); `runs` narrows the set further.  JSON keeps nulls out of
-    records, CSV writes them as empty cells.
+    records, CSV writes them as \\N, apart from empty text.
     """
     write_id = write_id or uuid.uuid4().hex
     written = p.channel_kpis.select(*RUN)
@@ -62,8 +68,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN)
         if name in CSV_COMPONENTS:
             # Keys that differ only in surrounding spaces are distinct SKUs: keep the spaces.
-            return lambda: (writer.option("header", "true").option("nullValue", "")
-                            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            return lambda: (writer.options(**CSV_FORMAT)
                             .csv(os.path.join(root, "csv", name)))
         return lambda: writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
 
@@ -84,18 +89,19 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
 def read_package(spark: SparkSession, root: str, component: str, schema=None) -> DataFrame:
     """Read one package component of all runs back, keeping only rows of each run's latest write.
 
-    JSON is read where the component has it, else CSV with empty cells as null.
+    JSON is read where the component has it, else CSV with \\N as null.
     Pass `schema` (the writer's DataFrame schema) to read with declared types,
     so number-like SKUs stay text.
     """
     # A run's manifest partition is replaced by every write, so it names the
     # run's latest write; rows of older writes left in other folders drop out.
-    current = spark.read.parquet(os.path.join(root, "manifest")).select(*RUN, "write_id").distinct()
+    # The declared schema keeps a shop code such as 0012 text.
+    manifest = spark.read.schema("write_id string, marketplace string, period date").parquet(os.path.join(root, "manifest"))
+    current = manifest.select(*RUN, "write_id").distinct()
     if component == "sku_historical_trends":
         df = spark.read.parquet(os.path.join(root, "parquet", component))
     elif component in CSV_COMPONENTS:
-        reader = (spark.read.option("header", "true").option("nullValue", "")
-                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+        reader = spark.read.options(**CSV_FORMAT, multiLine="true")
         df = (reader.schema(schema) if schema is not None else reader).csv(os.path.join(root, "csv", component))
     else:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -234,18 +240,6 @@ def rerun_restated(p: Pipeline) -> DataFrame:
         F.col("reason").isNotNull())
 
 
-def backfill_all_months(spark: SparkSession, data_dir: str, root: str, force: bool = False,
-                        generated_at: F.Column | None = None) -> DataFrame:
-    """Every month of every shop in one plan.
-
-    History only ever looks strictly backwards, and a run's outcome does not
-    depend on later months, so one pass over all months equals running the
-    monthly job month after month in ascending order.
-    """
-    p = Pipeline.from_dir(spark, data_dir, target=None, force=force, history_scope="complete")
-    return monthly_package_run(p, root, generated_at)
-
-
 def report_inputs(p: Pipeline) -> DataFrame:
     """One report-input document per run: audits, rankings, loss makers and chart data."""
     def nest(df: DataFrame, name: str, keys: list[str] = RUN) -> DataFrame:
@@ -268,7 +262,3 @@ def report_inputs(p: Pipeline) -> DataFrame:
     trends = p.top_trend_series.join(runs.select("marketplace").distinct(), "marketplace", "left_semi")
     doc = doc.join(nest(trends, "trend_lines", ["marketplace"]), "marketplace", "left")
     return doc.join(p.channel_kpis, RUN, "left").join(p.run_metadata.drop("has_mom", "has_yoy"), RUN, "left")
-
-
-def pending(p: Pipeline) -> DataFrame:
-    return ingest.pending_runs(p.pair_lenses, p.t.run_ledger, p.force)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,8 +43,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
-
-
-def output_root(spark: SparkSession, name: str) -> str:
-    """A folder for written tables under the shared checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark), name)
