@@ -23,6 +23,13 @@ WEIGHTS = (5, 2, 1)
 TOTAL, MOST = 1.5, 2.0
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_BITS, LEVEL_BITS = 60, 12
+#: Tables with one row per source are broadcast up to so many rows; larger ones are joined by a shuffle.
+BROADCAST_SOURCES = 10_000
+
+
+def _per_source(table: DataFrame, sources: int) -> DataFrame:
+    """`table`, with a row for each of so many sources, as the smaller side of a join."""
+    return F.broadcast(table) if sources <= BROADCAST_SOURCES else table
 
 
 def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL, most: float = MOST) -> DataFrame:
@@ -58,13 +65,13 @@ def hash_thresholds(tickets: DataFrame, budgets: DataFrame) -> DataFrame:
     less than the source's words.  A source without words has no row in the result.
     """
     same_source = F.col("t.source").eqNullSafe(F.col("s.source"))
-    state, used = budgets.select("source", "budget"), 0
+    state, used, sources = budgets.select("source", "budget"), 0, budgets.count()
     reached = F.struct("bucket", "words", "documents", F.expr("budget - upto + words").alias("budget"))
     while True:
         inside = tickets.alias("t")
         if used:  # only the bucket in which the budget ran out
             top = F.shiftrightunsigned("t.ticket", HASH_BITS - used)
-            inside = inside.join(state.alias("s"), same_source & (top == F.col("s.bucket"))).select("t.*")
+            inside = inside.join(_per_source(state, sources).alias("s"), same_source & (top == F.col("s.bucket"))).select("t.*")
         used += LEVEL_BITS
         histogram = inside.groupBy("source", F.shiftrightunsigned("ticket", HASH_BITS - used).alias("bucket")).agg(
             F.sum("size").alias("words"), F.count_if(F.col("size") > 0).alias("documents")
@@ -103,7 +110,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL,
     plan = targets.alias("a").join(cuts.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select(
         F.col("a.source").alias("_source"), "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")
     )
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
+    return sized.join(_per_source(plan, targets.count()), F.col("source").eqNullSafe(F.col("_source"))).select(
         *[F.col(f"`{c}`") for c in docs.columns], "size", "source_size", "target",
         (F.col("whole") + (F.col("_ticket") < F.col("cut")).cast("int")).cast("int").alias("copies"),
     )
