@@ -11,6 +11,8 @@ shop's size.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,28 @@ RUN = ["marketplace", "period"]
 MONEY = "decimal(18,2)"
 RATIO = "decimal(18,4)"
 
+SKU_HISTORY = (
+    "marketplace string, period_start date, period_end date, sku string, theme string, units bigint, "
+    f"gross {MONEY}, profit {MONEY}, profit_margin_pct {RATIO}, ad_cost {MONEY}"
+)
+CHANNEL_HISTORY = f"marketplace string, month date, line_item string, value {MONEY}"
+RUN_HISTORY = (
+    "marketplace string, period_start date, period_end date, source_file string, ingested_at timestamp, "
+    "package_schema_version string"
+)
+
+
+@dataclass
+class StoredHistory:
+    """What earlier jobs recorded: SKU metrics, summary lines and one record per run."""
+
+    record_periods: DataFrame
+    channel_line_history: DataFrame
+    run_records: DataFrame
+
+    def run_history(self) -> DataFrame:
+        return self.run_records
+
 
 def sku_history_rows(economics: DataFrame, recorded_runs: DataFrame) -> DataFrame:
     """SKU history of recorded runs: rounded half to even, costs signed as costs."""

@@ -106,9 +106,15 @@ def sheet_inventory(
     )
 
 
-def validate_file_periods(lenses: DataFrame, inventory: DataFrame, summary_cells: DataFrame) -> DataFrame:
-    """Both months of the file name must appear as date ranges in the workbook's summary."""
-    ok_files = inventory.where("file_ok").select("file_id").distinct()
+def usable_files(sheet_list: DataFrame) -> DataFrame:
+    """Files that list every required sheet; the sheets' rows aren't read."""
+    required = sheet_list.where(F.col("sheet_name").isin(*REQUIRED_SHEETS))
+    listed = required.groupBy("file_id").agg(F.countDistinct("sheet_name").alias("n"))
+    return listed.where(F.col("n") == len(REQUIRED_SHEETS)).select("file_id")
+
+
+def validate_file_periods(lenses: DataFrame, ok_files: DataFrame, summary_cells: DataFrame) -> DataFrame:
+    """Both months of the file name must appear as date ranges in the summary of a usable workbook."""
     candidates = lenses.where(F.col("reject_reason").isNull()).join(ok_files, "file_id", "left_semi")
     months = (
         summary_cells.join(ok_files, "file_id", "left_semi")

@@ -103,6 +103,18 @@ def bridge_shares(bridge_lines: DataFrame, reconcile: DataFrame) -> DataFrame:
                     _r2(share).alias("pct_of_profit_change"))
 
 
+def channel_metrics(kpis: DataFrame, changes: DataFrame, shares: DataFrame) -> DataFrame:
+    """The channel's figures of each run, with its changes and cost bridge per lens as arrays.
+
+    A run has at most two lenses and 17 bridge lines for each.
+    """
+    def nested(df: DataFrame, name: str) -> DataFrame:
+        cols = [c for c in df.columns if c not in RUN]
+        return df.groupBy(*RUN).agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
+
+    return kpis.join(nested(changes, "lens_changes"), RUN, "left").join(nested(shares, "bridge"), RUN, "left")
+
+
 def display_segment(col: F.Column) -> F.Column:
     m = F.create_map(*[x for k, v in SEGMENT_DISPLAY.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(m[col], col)
@@ -165,6 +177,7 @@ def anomaly_export(anomalies: DataFrame, economics: DataFrame, has_context: bool
         F.when(F.col("is_channel"), F.lit(None).cast("string")).otherwise(F.col("sku_theme")).alias("theme"),
         kind[F.col("rule")].alias("kind"), "rule", "severity", lenses.alias("lenses"),
         F.lit("see report_context.md" if has_context else "no logged event").alias("suggested_context"),
+        "component", "direction", F.col("reason").alias("evidence"),
     )
 
 

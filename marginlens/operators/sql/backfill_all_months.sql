@@ -226,7 +226,7 @@ file_totals AS (
   ) WHERE lag <= 3
 ),
 accepted AS (
-  SELECT DISTINCT file_id FROM collapsed
+  SELECT file_id FROM audit_ok WHERE file_id NOT IN (SELECT file_id FROM bad_files)
 ), summary_ok AS (
   SELECT DISTINCT file_id FROM summary_lines_any
 ), kpi_ok AS (

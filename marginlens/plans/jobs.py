@@ -14,11 +14,14 @@ import logging
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.config import SCHEMA_VERSION
+from marginlens.config import DEFAULTS, SCHEMA_VERSION, Settings
+from marginlens.operators import history, report
 from marginlens.plans.pipeline import Pipeline
 
 log = logging.getLogger(__name__)
@@ -29,9 +32,14 @@ OUTCOME_COLUMNS = ["marketplace", "period", "outcome", "mom_source", "yoy_source
 CSV_COMPONENTS = ("sku_metrics_current", "sku_comparisons_mom", "sku_comparisons_yoy")
 
 
-def run_outcomes(p: Pipeline) -> DataFrame:
-    """Outcome of every run of the pipeline: the first check that stops it, else complete."""
-    return p.outcomes
+TRENDS = "sku_historical_trends"
+COMPONENTS = (
+    "channel_metrics", *CSV_COMPONENTS, "anomaly_flags", "data_quality_warnings", TRENDS, "run_metadata",
+)
+LEDGER = (
+    "marketplace string, period date, status string, generated_at timestamp, mom_source string, yoy_source string, "
+    "schema_version string"
+)
 
 
 #: Empty text, line breaks, quotes and surrounding spaces of keys come back as they were; \N is null.
@@ -45,68 +53,108 @@ def _stamp(df: DataFrame, write_id: str) -> DataFrame:
     return df.withColumn("write_id", F.lit(write_id))
 
 
+def _types(root: str, component: str) -> str:
+    return os.path.join(root, "types", SCHEMA_VERSION, component)
+
+
+def _replace(rows: DataFrame, keys: list[str], path: str) -> None:
+    """Write `rows` as Parquet, replacing only the partitions that they are in."""
+    writer = rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).parquet(path)
+
+
+def _read(spark: SparkSession, schema: str, keys: list[str], path: str) -> DataFrame:
+    """A table that earlier jobs wrote, or an empty one if this is the first."""
+    empty = spark.createDataFrame([], schema)
+    empty.write.mode("ignore").partitionBy(*keys).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+
+
 def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_id: str | None = None,
                   has_context: bool = False) -> DataFrame:
     """Write every component of each run's package; return the component row counts.
 
     Only runs with channel KPIs are written (the KPIs are validated first, in
     the same plan); `runs` narrows the set further.  JSON keeps nulls out of
-    records, CSV writes them as \\N, apart from empty text.
+    records, CSV writes them as \\N, apart from empty text.  A shop's trends are
+    stored once; those with period_end up to a run's month belong to the run.
     """
     write_id = write_id or uuid.uuid4().hex
     written = p.channel_kpis.select(*RUN)
     if runs is not None:
         written = written.join(runs.select(*RUN), RUN, "left_semi")
     manifest = p.package_components.join(written, RUN, "left_semi")
-    parts = p.package_parts(has_context)
-    trends = p.sku_trend_series
+    trends = p.sku_trend_series.join(written.select("marketplace").distinct(), "marketplace", "left_semi")
 
     def component_writer(name: str, df: DataFrame):
         # One task per run partition: a run's component is bounded by one sheet,
         # and the write makes one file per run instead of one per input task.
-        rows = _stamp(df.join(written, RUN, "left_semi"), write_id).repartition(*RUN)
+        stamped = _stamp(df.join(written, RUN, "left_semi"), write_id)
+        rows = stamped.repartition(*RUN)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN)
-        if name in CSV_COMPONENTS:
-            # Keys that differ only in surrounding spaces are distinct SKUs: keep the spaces.
-            return lambda: (writer.options(**CSV_FORMAT)
-                            .csv(os.path.join(root, "csv", name)))
-        return lambda: writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
-
-    # Trend history per run: the shop's series up to the run's month.
-    run_trends = (
-        written.join(trends, "marketplace")
-        .where(F.col("period_end") <= F.last_day("period"))
-    )
-    trend_writer = _stamp(run_trends, write_id).repartition(*RUN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN)
-    writes = [component_writer(name, df) for name, df in parts.items()]
-    writes.append(lambda: trend_writer.parquet(os.path.join(root, "parquet", "sku_historical_trends")))
-    run_concurrently(writes)
+
+        def write() -> None:
+            # An empty table beside the text files keeps the component's types for readers.
+            p.spark.createDataFrame([], stamped.schema).write.mode("ignore").parquet(_types(root, name))
+            if name in CSV_COMPONENTS:
+                writer.options(**CSV_FORMAT).csv(os.path.join(root, "csv", name))
+            else:
+                writer.option("ignoreNullFields", "true").json(os.path.join(root, "json", name))
+        return write
+
+    def write_trends() -> None:
+        months = trends.repartition("marketplace", "period_end").write.mode("overwrite")
+        months.option("partitionOverwriteMode", "dynamic").partitionBy("marketplace").parquet(
+            os.path.join(root, "parquet", TRENDS))
+
+    run_concurrently([*(component_writer(name, df) for name, df in p.package_parts(has_context).items()), write_trends])
     # The manifest names the write only after every component of it is in place.
-    _stamp(manifest, write_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN).parquet(os.path.join(root, "manifest"))
+    _replace(_stamp(manifest, write_id), RUN, os.path.join(root, "manifest"))
     return manifest
 
 
-def read_package(spark: SparkSession, root: str, component: str, schema=None) -> DataFrame:
-    """Read one package component of all runs back, keeping only rows of each run's latest write.
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The components of each run's latest write, with their row counts and the id of the write."""
+    # The declared schema keeps a shop code such as 0012 text.
+    return _read(spark, "component string, rows bigint, write_id string, marketplace string, period date", RUN,
+                 os.path.join(root, "manifest"))
+
+
+def read_package(spark: SparkSession, root: str, component: str) -> DataFrame:
+    """One package component of all runs, with the types and columns that it was written from.
 
-    JSON is read where the component has it, else CSV with \\N as null.
-    Pass `schema` (the writer's DataFrame schema) to read with declared types,
-    so number-like SKUs stay text.
+    A run's manifest partition is replaced by every write, so it names the run's
+    latest write; rows of older writes left in other folders drop out.
     """
-    # A run's manifest partition is replaced by every write, so it names the
-    # run's latest write; rows of older writes left in other folders drop out.
-    # The declared schema keeps a shop code such as 0012 text.
-    manifest = spark.read.schema("write_id string, marketplace string, period date").parquet(os.path.join(root, "manifest"))
-    current = manifest.select(*RUN, "write_id").distinct()
-    if component == "sku_historical_trends":
-        df = spark.read.parquet(os.path.join(root, "parquet", component))
-    elif component in CSV_COMPONENTS:
-        reader = spark.read.options(**CSV_FORMAT, multiLine="true")
-        df = (reader.schema(schema) if schema is not None else reader).csv(os.path.join(root, "csv", component))
+    if component == TRENDS:
+        path = os.path.join(root, "parquet", TRENDS)
+        # Without a schema, Spark would read number-like shop codes as numbers.
+        inferred = spark.read.parquet(path).schema
+        declared = ", ".join(f"`{f.name}` {'string' if f.name == 'marketplace' else f.dataType.simpleString()}" for f in inferred)
+        return spark.read.schema(declared).parquet(path)
+    schema = spark.read.parquet(_types(root, component)).schema
+    if component in CSV_COMPONENTS:
+        # Columns of a CSV file go by their position; partition columns come last.
+        df = spark.read.options(**CSV_FORMAT, multiLine="true").schema(schema).csv(os.path.join(root, "csv", component))
     else:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.json(os.path.join(root, "json", component))
-    return df.join(current, [*RUN, "write_id"], "left_semi")
+        df = spark.read.schema(schema).json(os.path.join(root, "json", component))
+    current = read_manifest(spark, root).select(*RUN, "write_id").distinct()
+    return df.join(current, [*RUN, "write_id"], "left_semi").select(*[c for c in schema.names if c != "write_id"])
+
+
+def package_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of every component of all runs: run, component and the row as JSON.
+
+    Trend rows stand under the month that they describe.
+    """
+    def records(component: str) -> DataFrame:
+        df = read_package(spark, root, component)
+        period = F.trunc("period_end", "month") if component == TRENDS else F.col("period")
+        values = F.struct(*[c for c in df.columns if c not in RUN])
+        return df.select("marketplace", period.alias("period"), F.lit(component).alias("component"),
+                         F.to_json(values).alias("record"))
+
+    return reduce(DataFrame.unionByName, [records(c) for c in COMPONENTS])
 
 
 def run_concurrently(actions: list, workers: int = 4) -> None:
@@ -122,36 +170,58 @@ def run_concurrently(actions: list, workers: int = 4) -> None:
 
 
 def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Column | None = None) -> None:
-    """Write SKU, channel-line and run history of `runs`, replacing earlier records of them."""
-    sku = p.record_periods.join(runs.select("marketplace", F.col("period").alias("period_start")),
-                                ["marketplace", "period_start"], "left_semi")
-    lines = p.channel_line_history.join(runs.select("marketplace", F.col("period").alias("month")),
-                                        ["marketplace", "month"], "left_semi")
-    recs = p.run_history(ingested_at).join(runs.select("marketplace", F.col("period").alias("period_start")),
-                                           ["marketplace", "period_start"], "left_semi")
+    """Write SKU, channel-line and run history of `runs`, replacing earlier records of them.
+
+    As with packages, a run's record names the write whose rows count.
+    """
+    write_id = uuid.uuid4().hex
+
+    def store(df: DataFrame, month: str, name: str) -> None:
+        mine = df.join(runs.select("marketplace", F.col("period").alias(month)), ["marketplace", month], "left_semi")
+        _replace(_stamp(mine, write_id), ["marketplace", month], os.path.join(root, "history", name))
+
     run_concurrently([
-        lambda: sku.repartition("marketplace", "period_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "sku")),
-        lambda: lines.repartition("marketplace", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("marketplace", "month").parquet(os.path.join(root, "history", "channel")),
-        lambda: recs.repartition("marketplace", "period_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("marketplace", "period_start").parquet(os.path.join(root, "history", "runs")),
+        lambda: store(p.record_periods, "period_start", "sku"),
+        lambda: store(p.channel_line_history, "month", "channel"),
     ])
+    store(history.run_history_rows(p.recorded_runs, ingested_at), "period_start", "runs")
 
 
-def commit_run_ledger(ledger: DataFrame, written_runs: DataFrame, generated_at: F.Column | None = None) -> DataFrame:
-    """The ledger after a job: runs written now are complete; others keep their latest record."""
+def read_history(spark: SparkSession, root: str) -> history.StoredHistory:
+    """The history that jobs have recorded under `root`; empty before the first job."""
+    def read(schema: str, month: str, name: str) -> DataFrame:
+        return _read(spark, f"{schema}, write_id string", ["marketplace", month], os.path.join(root, "history", name))
+
+    runs = read(history.RUN_HISTORY, "period_start", "runs")
+
+    def current(table: DataFrame, month: str) -> DataFrame:
+        writes = runs.select("marketplace", F.col("period_start").alias(month), "write_id")
+        return table.join(writes, ["marketplace", month, "write_id"], "left_semi").drop("write_id")
+
+    return history.StoredHistory(
+        current(read(history.SKU_HISTORY, "period_start", "sku"), "period_start"),
+        current(read(history.CHANNEL_HISTORY, "month", "channel"), "month"),
+        runs.drop("write_id"),
+    )
+
+
+def ledger_records(written_runs: DataFrame, generated_at: F.Column | None = None) -> DataFrame:
+    """A record for each run whose package was written."""
     ts = generated_at if generated_at is not None else F.current_timestamp()
-    new = written_runs.select(
+    return written_runs.select(
         *RUN, F.lit("complete").alias("status"), ts.cast("timestamp").alias("generated_at"),
         "mom_source", "yoy_source", F.lit(SCHEMA_VERSION).alias("schema_version"),
     )
-    rec = F.struct("generated_at", "status", "mom_source", "yoy_source", "schema_version")
-    return (
-        ledger.select(*new.columns).unionByName(new)
-        .groupBy(*RUN).agg(F.max(rec).alias("r"))
-        .select(*RUN, "r.status", "r.generated_at", "r.mom_source", "r.yoy_source", "r.schema_version")
-    )
+
+
+def latest_records(ledger: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """One record per run: the one in `new`, whatever its clock says, or else the latest of `ledger`."""
+    rec = F.struct("is_new", "generated_at", "status", "mom_source", "yoy_source", "schema_version")
+    both = ledger.withColumn("is_new", F.lit(0))
+    if new is not None:
+        both = both.unionByName(new.withColumn("is_new", F.lit(1)))
+    return both.groupBy(*RUN).agg(F.max(rec).alias("r")).select(
+        *RUN, "r.status", "r.generated_at", "r.mom_source", "r.yoy_source", "r.schema_version")
 
 
 def append_ledger(root: str, records: DataFrame) -> None:
@@ -159,15 +229,71 @@ def append_ledger(root: str, records: DataFrame) -> None:
     records.write.mode("append").parquet(os.path.join(root, "ledger"))
 
 
-def monthly_package_run(p: Pipeline, root: str, generated_at: F.Column | None = None) -> DataFrame:
-    """The whole job for the pipeline's runs: outcomes, packages, history, then the ledger."""
-    outcomes = run_outcomes(p)
-    complete = outcomes.where(F.col("outcome") == "complete")
-    if complete.limit(1).count() > 0:
-        write_package(p, root, complete)
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that jobs have appended under `root`."""
+    return _read(spark, LEDGER, [], os.path.join(root, "ledger"))
+
+
+def resume(p: Pipeline, root: str) -> Pipeline:
+    """The pipeline, aware of the runs and the history that earlier jobs left under `root`.
+
+    Trailing rules and trends see the stored months and the runs of this job.
+    """
+    stored = read_history(p.spark, root)
+    known = p.t.run_ledger.unionByName(read_ledger(p.spark, root))
+    now = p.variant(tables=replace(p.t, run_ledger=known), history_scope="complete")
+    runs = now.recorded_runs.select("marketplace", F.col("period").alias("period_start"))
+
+    def merged(old: DataFrame, new: DataFrame, month: str) -> DataFrame:
+        again = runs.withColumnRenamed("period_start", month)
+        # The checkpoint keeps the rows when this job later replaces the files that they came from.
+        return old.join(again, ["marketplace", month], "left_anti").unionByName(new).checkpoint()
+
+    now.history_from = history.StoredHistory(
+        merged(stored.record_periods, now.record_periods, "period_start"),
+        merged(stored.channel_line_history, now.channel_line_history, "month"),
+        merged(stored.run_records, history.run_history_rows(now.recorded_runs), "period_start"),
+    )
+    return now
+
+
+def publish(p: Pipeline, root: str, complete: DataFrame, generated_at: F.Column | None = None) -> None:
+    """Write packages and history of the runs in `complete`, then their ledger records.
+
+    A failure to record history is logged and doesn't keep the runs from completing.
+    """
+    if complete.isEmpty():
+        return
+    write_package(p, root, complete)
+    try:
         record_history(p, root, complete)
-        append_ledger(root, commit_run_ledger(p.t.run_ledger.limit(0), complete, generated_at))
-    return outcomes.select(*OUTCOME_COLUMNS)
+    except Exception:
+        log.warning("history was not recorded; the packages are complete", exc_info=True)
+    append_ledger(root, ledger_records(complete, generated_at))
+
+
+def monthly_package_run(p: Pipeline, root: str, generated_at: F.Column | None = None) -> DataFrame:
+    """The whole job for the pipeline's runs: outcomes, packages, history, then the ledger.
+
+    Runs that an earlier job under `root` completed are skipped unless the
+    pipeline is forced.  Rejected files are added to `root`/quarantine.
+    """
+    p = resume(p, root)
+    rejected = ingest_quarantine(p).where(F.col("status") == "rejected")
+    rejected.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(root, "quarantine"))
+    publish(p, root, p.outcomes.where(F.col("outcome") == "complete"), generated_at)
+    return p.outcomes.select(*OUTCOME_COLUMNS)
+
+
+def backfill_all_months(p: Pipeline, root: str, generated_at: F.Column | None = None) -> DataFrame:
+    """The monthly job for every month of every shop.
+
+    The history of all complete runs is recorded first, those of earlier jobs
+    too, so trailing rules find the same months as jobs run month by month.
+    """
+    every = p.variant(force=True, history_scope="complete")
+    record_history(every, root, every.recorded_runs)
+    return monthly_package_run(p, root, generated_at)
 
 
 def ingest_quarantine(p: Pipeline) -> DataFrame:
@@ -217,7 +343,7 @@ def write_staging(p: Pipeline, quarantine: DataFrame, root: str) -> None:
         log.warning("%d accepted workbooks carry SKU columns with no known role", n_unknown)
 
 
-def rerun_restated(p: Pipeline) -> DataFrame:
+def restated_runs(p: Pipeline) -> DataFrame:
     """Completed runs whose chosen workbooks changed since the ledger recorded them."""
     rec = F.struct("generated_at", "mom_source", "yoy_source")
     ledger = (
@@ -240,25 +366,45 @@ def rerun_restated(p: Pipeline) -> DataFrame:
         F.col("reason").isNotNull())
 
 
-def report_inputs(p: Pipeline) -> DataFrame:
-    """One report-input document per run: audits, rankings, loss makers and chart data."""
+def rerun_restated(p: Pipeline, root: str, generated_at: F.Column | None = None) -> DataFrame:
+    """Run the restated runs again, replacing their package, history and ledger record; return them.
+
+    Runs that now fail a check are listed too, but keep what they had.
+    """
+    restated = restated_runs(p.variant(tables=replace(p.t, run_ledger=p.t.run_ledger.unionByName(
+        read_ledger(p.spark, root))))).checkpoint()
+    forced = resume(p.variant(force=True), root)
+    complete = forced.outcomes.where(F.col("outcome") == "complete").join(restated.select(*RUN), RUN, "left_semi")
+    publish(forced, root, complete, generated_at)
+    return restated
+
+
+def report_inputs(spark: SparkSession, root: str, s: Settings = DEFAULTS) -> DataFrame:
+    """One report-input document per written package: audits, rankings, loss makers and chart data.
+
+    Everything comes from the packages under `root`.  Lists of a run are bounded by
+    the SKUs of its one workbook sheet.
+    """
     def nest(df: DataFrame, name: str, keys: list[str] = RUN) -> DataFrame:
         cols = [c for c in df.columns if c not in keys]
         return df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
 
-    runs = p.package_components.select(*RUN).distinct()
-    doc = runs
+    part = {c: read_package(spark, root, c) for c in COMPONENTS}
+    channel, metadata, export = part["channel_metrics"], part["run_metadata"], part["sku_metrics_current"]
+    kpis = channel.drop("lens_changes", "bridge")
+    changes, shares = channel.select(*RUN, F.inline("lens_changes")), channel.select(*RUN, F.inline("bridge"))
+    comparisons = part["sku_comparisons_mom"].unionByName(part["sku_comparisons_yoy"])
+    doc = kpis.join(metadata.drop("has_mom", "has_yoy"), RUN, "left")
     for name, df in (
-        ("consistency_audit", p.consistency_audit),
-        ("package_audit", p.package_audit()),
-        ("winners_losers", p.winners_losers),
-        ("top_profit_skus", p.top_profit_skus),
-        ("loss_makers", p.loss_makers),
-        ("lens_disagreements", p.ranked_lens_disagreements),
-        ("waterfall", p.waterfall_steps),
-        ("findings", p.annotate_findings),
+        ("consistency_audit", report.consistency_audit(kpis, changes, s.audit_tolerance)),
+        ("package_audit", report.package_audit(read_manifest(spark, root), metadata)),
+        ("winners_losers", report.winners_losers(comparisons, s.winners_n)),
+        ("top_profit_skus", report.top_profit_skus(export, s.top_profit_n)),
+        ("loss_makers", report.loss_makers(export)),
+        ("lens_disagreements", report.ranked_lens_disagreements(comparisons, s.disagreements_n)),
+        ("waterfall", report.waterfall_steps(shares, changes, kpis)),
+        ("findings", report.annotate_findings(part["data_quality_warnings"], part["anomaly_flags"])),
     ):
         doc = doc.join(nest(df, name), RUN, "left")
-    trends = p.top_trend_series.join(runs.select("marketplace").distinct(), "marketplace", "left_semi")
-    doc = doc.join(nest(trends, "trend_lines", ["marketplace"]), "marketplace", "left")
-    return doc.join(p.channel_kpis, RUN, "left").join(p.run_metadata.drop("has_mom", "has_yoy"), RUN, "left")
+    trends = history.top_trend_series(part[TRENDS], s.trend_top_n)
+    return doc.join(nest(trends, "trend_lines", ["marketplace"]), "marketplace", "left")

@@ -32,7 +32,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, tables: Tables, settings: Settings = DEFAULTS,
                  target: str | None = None, force: bool = False, materialize: bool = True,
-                 history_scope: str = "checked", history_from: "Pipeline | None" = None):
+                 history_scope: str = "checked", history_from: "Pipeline | history.StoredHistory | None" = None):
         self.spark = spark
         self.t = tables
         self.s = settings
@@ -64,9 +64,12 @@ class Pipeline:
     SHARED = (
         "workbook_catalog", "file_periods", "classify_lens", "sheet_inventory", "validate_file_periods",
         "column_audit", "collapsed", "unpivot_summary", "file_month_totals", "summary_period_files",
-        "bad_date_files",
+        "bad_date_files", "accepted_sku_files",
     )
 
+    # Those of them that hold only the chosen files once a target is set.
+    CHOSEN = ("collapsed", "unpivot_summary", "file_month_totals")
+
     # Tables that depend on the run set (target) but not on force or history.
     SAME_RUNS = (
         "pair_lenses", "runs", "role_rows", "summary_by_role", "sku_economics", "segment_thresholds",
@@ -76,12 +79,17 @@ class Pipeline:
     )
 
     def variant(self, **options) -> "Pipeline":
-        """The same input with other run options, reusing the tables that do not depend on them."""
+        """The same input with other run options, reusing the tables that do not depend on them.
+
+        `tables` may bring another run ledger.
+        """
         kw = dict(settings=self.s, target=self.target, force=self.force, materialize=self.materialize,
                   history_scope=self.history_scope, history_from=self.history_from)
         kw.update(options)
-        other = Pipeline(self.spark, self.t, **kw)
+        other = Pipeline(self.spark, kw.pop("tables", self.t), **kw)
         shared = self.SHARED + (self.SAME_RUNS if other.target == self.target else ())
+        if self.target and other.target != self.target:
+            shared = tuple(name for name in shared if name not in self.CHOSEN)
         for name in shared:
             other.__dict__[name] = getattr(self, name)
         return other
@@ -106,7 +114,8 @@ class Pipeline:
 
     @cached_property
     def validate_file_periods(self) -> DataFrame:
-        return self._hub(ingest.validate_file_periods(self.classify_lens, self.sheet_inventory, self.t.summary_cells))
+        return self._hub(ingest.validate_file_periods(
+            self.classify_lens, ingest.usable_files(self.t.sheet_list), self.t.summary_cells))
 
     @cached_property
     def column_audit(self) -> DataFrame:
@@ -129,6 +138,10 @@ class Pipeline:
     def pending_runs(self, force: bool | None = None) -> DataFrame:
         return ingest.pending_runs(self.pair_lenses, self.t.run_ledger, self.force if force is None else force)
 
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        """Rows of the files that a job for one month needs; all rows if it does every month."""
+        return rows.join(self.pair_lenses.select("file_id"), "file_id", "left_semi") if self.target else rows
+
     # -- month data ------------------------------------------------------------
     @cached_property
     def parse_period(self) -> DataFrame:
@@ -140,7 +153,7 @@ class Pipeline:
 
     @cached_property
     def collapsed(self) -> DataFrame:
-        return self._hub(normalize.collapse_skus(self.t.sku_sheet, self.column_audit))
+        return self._hub(normalize.collapse_skus(self._chosen(self.t.sku_sheet), self.column_audit))
 
     @cached_property
     def normalize_skus(self) -> DataFrame:
@@ -152,7 +165,7 @@ class Pipeline:
 
     @cached_property
     def unpivot_summary(self) -> DataFrame:
-        return self._hub(normalize.unpivot_summary(self.t.summary_cells))
+        return self._hub(normalize.unpivot_summary(self._chosen(self.t.summary_cells)))
 
     @cached_property
     def period_totals(self) -> DataFrame:
@@ -320,7 +333,7 @@ class Pipeline:
     def run_status(self) -> DataFrame:
         """Per run: which check, if any, stops it before its package is written."""
         files = self.pair_lenses.select(*RUN, "file_id")
-        accepted = self.collapsed.select("file_id").distinct().withColumn("sku_ok", F.lit(True))
+        accepted = self.accepted_sku_files.withColumn("sku_ok", F.lit(True))
         summary = self.summary_period_files.withColumn("summary_ok", F.lit(True))
         per_run = (
             files.join(accepted, "file_id", "left").join(summary, "file_id", "left")
@@ -364,6 +377,11 @@ class Pipeline:
             return self.run_status.join(self.outcomes.where(F.col("outcome") == "complete").select(*RUN), RUN, "left_semi")
         return self.run_status.where(~F.col("anchor_fail"))
 
+    @cached_property
+    def accepted_sku_files(self) -> DataFrame:
+        """Files whose SKU sheet has every required column and no unreadable date range, with or without SKUs."""
+        return self.column_audit.where("ok").select("file_id").join(self.bad_date_files, "file_id", "left_anti")
+
     @cached_property
     def bad_date_files(self) -> DataFrame:
         return normalize.rejected_sku_files(self.t.sku_sheet)
@@ -384,7 +402,7 @@ class Pipeline:
         return history.run_history_rows(self.recorded_runs, ingested_at)
 
     @cached_property
-    def _history(self) -> "Pipeline":
+    def _history(self) -> "Pipeline | history.StoredHistory":
         return self.history_from if self.history_from is not None else self
 
     @cached_property
@@ -500,7 +518,7 @@ class Pipeline:
     def package_parts(self, has_context: bool = False) -> dict[str, DataFrame]:
         """Every per-run component of the package, keyed by component name."""
         return {
-            "channel_metrics": self.channel_kpis,
+            "channel_metrics": package.channel_metrics(self.channel_kpis, self.channel_lens_changes, self.bridge_shares),
             "sku_metrics_current": self.sku_metrics_export,
             "sku_comparisons_mom": self.sku_comparisons.where(F.col("lens") == "mom"),
             "sku_comparisons_yoy": self.sku_comparisons.where(F.col("lens") == "yoy"),

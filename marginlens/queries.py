@@ -263,7 +263,11 @@ def dq_export(spark, data_dir):
 
 # -- history ----------------------------------------------------------------------
 def record_periods(spark, data_dir):
-    return pipeline(spark, data_dir).record_periods
+    """Record the history of every run that passes its anchor checks and return the stored SKU rows."""
+    p = pipeline(spark, data_dir)
+    root = job_root(spark, "history")
+    jobs.record_history(p, root, p.recorded_runs)
+    return jobs.read_history(spark, root).record_periods
 
 
 def trailing_periods(spark, data_dir):
@@ -326,19 +330,19 @@ def write_package(spark, data_dir):
 
 
 def read_package(spark, data_dir):
-    """Write the package, then read its SKU comparisons back with the writer's schema."""
-    p = pipeline(spark, data_dir)
+    """Every row of every component of the written packages, read back."""
     root = job_root(spark, "package")
-    jobs.write_package(p, root)
-    written = p.package_parts()["sku_comparisons_mom"]
-    schema = written.withColumn("write_id", F.lit("")).schema
-    return jobs.read_package(spark, root, "sku_comparisons_mom", schema)
+    jobs.write_package(pipeline(spark, data_dir), root)
+    return jobs.package_records(spark, root)
 
 
 def commit_run_ledger(spark, data_dir):
+    """Write every run's package, record the written runs, and return the ledger."""
     p = pipeline(spark, data_dir)
-    written = p.package_components.select("marketplace", "period").distinct().join(p.runs, ["marketplace", "period"])
-    return jobs.commit_run_ledger(p.t.run_ledger, written)
+    root = job_root(spark, "ledger")
+    written = jobs.write_package(p, root).select("marketplace", "period").distinct()
+    jobs.append_ledger(root, jobs.ledger_records(written.join(p.runs, ["marketplace", "period"])))
+    return jobs.latest_records(p.t.run_ledger, jobs.read_ledger(spark, root))
 
 
 # -- report -----------------------------------------------------------------------
@@ -375,28 +379,31 @@ def waterfall_steps(spark, data_dir):
 
 
 def report_inputs(spark, data_dir):
-    return jobs.report_inputs(pipeline(spark, data_dir))
+    """Write every run's package and assemble the report inputs from the files."""
+    root = job_root(spark, "report")
+    jobs.write_package(pipeline(spark, data_dir), root)
+    return jobs.report_inputs(spark, root)
 
 
 # -- jobs ---------------------------------------------------------------------------
 def monthly_package_run(spark, data_dir):
-    """The monthly job for each shop's latest month, writing under a fresh folder."""
-    every_month = pipeline(spark, data_dir, force=True, history_scope="complete")
-    p = pipeline(spark, data_dir).variant(target="latest", history_scope="complete", history_from=every_month)
-    return jobs.monthly_package_run(p, job_root(spark, "monthly"))
+    """The monthly job for each shop's latest month.  In its fresh folder, history starts with these runs."""
+    return jobs.monthly_package_run(Pipeline.from_dir(spark, data_dir, target="latest"), job_root(spark, "monthly"))
 
 
 def backfill_all_months(spark, data_dir):
-    p = pipeline(spark, data_dir, history_scope="complete")
-    return jobs.monthly_package_run(p, job_root(spark, "backfill"))
+    """The monthly job for every month; trailing rules see all earlier complete months."""
+    return jobs.backfill_all_months(pipeline(spark, data_dir), job_root(spark, "backfill"))
 
 
 def rerun_restated(spark, data_dir):
-    return jobs.rerun_restated(pipeline(spark, data_dir))
+    """Run again the completed runs whose workbooks changed, and list them."""
+    return jobs.rerun_restated(pipeline(spark, data_dir), job_root(spark, "restated"))
 
 
 def file_arrival_stream(spark, data_dir):
-    return arrival.file_arrival_outcomes(pipeline(spark, data_dir))
+    """Process the uploaded files as a stream and return the last outcome of every run."""
+    return arrival.run_arrival_stream(pipeline(spark, data_dir), data_dir, job_root(spark, "arrivals"))
 
 
 # -- portfolio ----------------------------------------------------------------------

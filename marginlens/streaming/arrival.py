@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.config import SCHEMA_VERSION
+from marginlens.plans.jobs import append_ledger, ledger_records, read_ledger
 from marginlens.plans.pipeline import Pipeline
 from marginlens.sources.tables import PL_FILES
 
@@ -32,7 +32,7 @@ def file_facts(p: Pipeline) -> DataFrame:
     """Per valid workbook: the facts its runs' checks need, at its own current month."""
     valid = p.validate_file_periods.where("valid").select(
         "file_id", "marketplace", "path", "lens", F.col("current_period").alias("period"))
-    sku_ok = p.collapsed.select("file_id").distinct().withColumn("sku_ok", F.lit(True))
+    sku_ok = p.accepted_sku_files.withColumn("sku_ok", F.lit(True))
     summary_ok = p.summary_period_files.withColumn("summary_ok", F.lit(True))
     totals = p.file_month_totals
     kpis = (
@@ -115,8 +115,8 @@ def file_arrival_outcomes(p: Pipeline) -> DataFrame:
     return settle(arrival_evaluations(file_facts(p), arrivals, done, p.s.anchor_tolerance))
 
 
-def run_arrival_stream(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Process `pl_files` of `data_dir` as a stream, keeping state in `state_dir`.
+def run_arrival_stream(p: Pipeline, data_dir: str, state_dir: str) -> DataFrame:
+    """Process `pl_files` of `data_dir` as a stream, with the other tables of `p`, keeping state in `state_dir`.
 
     Each micro-batch adds its files to the arrived set and evaluates the runs
     they touch that are not yet complete; completed runs are appended to the
@@ -124,24 +124,17 @@ def run_arrival_stream(spark: SparkSession, data_dir: str, state_dir: str) -> Da
     `state_dir/outcomes`.  Restarting with the same `state_dir` resumes from
     the stream checkpoint and never re-runs a complete run.
     """
-    p = Pipeline.from_dir(spark, data_dir)
+    spark = p.spark
     facts = p._hub(file_facts(p))
     arrived_path = os.path.join(state_dir, "arrived")
-    ledger_path = os.path.join(state_dir, "ledger")
     outcomes_path = os.path.join(state_dir, "outcomes")
 
-    def table_or_empty(path: str, like: DataFrame) -> DataFrame:
-        try:
-            return spark.read.parquet(path)
-        except Exception:
-            return like.limit(0)
-
     def handle(batch: DataFrame, epoch: int) -> None:
         new = batch.select("file_id", "modified_at", F.lit(epoch).alias("epoch"))
         new.write.mode("append").parquet(arrived_path)
         arrived = spark.read.parquet(arrived_path).dropDuplicates(["file_id"])
         done_before = p.t.run_ledger.where(F.col("status") == "complete").select(*RUN).distinct()
-        done_here = table_or_empty(ledger_path, p.t.run_ledger).select(*RUN)
+        done_here = read_ledger(spark, state_dir).select(*RUN).distinct()
         touched = (
             facts.join(new, "file_id", "left_semi").select(*RUN).distinct()
             .join(done_here, RUN, "left_anti")
@@ -149,10 +142,7 @@ def run_arrival_stream(spark: SparkSession, data_dir: str, state_dir: str) -> Da
         evals = arrival_evaluations(facts.join(touched, RUN, "left_semi"), arrived, done_before)
         latest = settle(evals).withColumn("epoch", F.lit(epoch)).checkpoint(eager=True)
         latest.write.mode("append").parquet(outcomes_path)
-        complete = latest.where(F.col("outcome") == "complete").select(
-            *RUN, F.lit("complete").alias("status"), F.current_timestamp().alias("generated_at"),
-            "mom_source", "yoy_source", F.lit(SCHEMA_VERSION).alias("schema_version"))
-        complete.write.mode("append").parquet(ledger_path)
+        append_ledger(state_dir, ledger_records(latest.where(F.col("outcome") == "complete")))
 
     stream = (
         spark.readStream.schema(PL_FILES).option("pathGlobFilter", "pl_files.parquet")

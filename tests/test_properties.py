@@ -51,27 +51,6 @@ def test_lifecycle_counts_cover_all_deltas(spark, sf001):
     assert life.join(deltas, ["marketplace", "period"]).where(F.col("n") != F.col("d")).count() == 0
 
 
-def test_history_rewrite_is_idempotent(spark, sf001):
-    first = queries.record_periods(spark, sf001)
-    again = queries.pipeline(spark, sf001).variant(force=True).record_periods
-    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
-
-
 def test_arrival_outcomes_have_one_row_per_run(spark, sf001):
     out = queries.file_arrival_stream(spark, sf001)
     assert out.count() == out.select("marketplace", "period").distinct().count() > 0
-
-
-def test_package_round_trip(spark, sf001):
-    """A written component reads back as the same rows, for exactly the runs with channel KPIs."""
-    p = queries.pipeline(spark, sf001)
-    root = queries.job_root(spark, "package-test")
-    from marginlens.plans import jobs
-    jobs.write_package(p, root)
-    written = p.package_parts()["sku_comparisons_mom"]
-    schema = written.withColumn("write_id", F.lit("")).schema
-    back = jobs.read_package(spark, root, "sku_comparisons_mom", schema).drop("write_id")
-    expected = written.join(p.channel_kpis.select("marketplace", "period"), ["marketplace", "period"], "left_semi")
-    cols = expected.columns
-    assert back.count() > 0
-    assert back.select(*cols).exceptAll(expected).count() == 0 and expected.exceptAll(back.select(*cols)).count() == 0

@@ -10,9 +10,10 @@ from marginlens.streaming.arrival import file_arrival_outcomes, run_arrival_stre
 def test_stream_matches_batch_and_restarts(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
     state = tempfile.mkdtemp(prefix="arrival-state-")
-    streamed = run_arrival_stream(spark, data, state)
-    batch = file_arrival_outcomes(Pipeline.from_dir(spark, data))
+    p = Pipeline.from_dir(spark, data)
+    streamed = run_arrival_stream(p, data, state)
+    batch = file_arrival_outcomes(p)
     assert streamed.count() > 0
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    again = run_arrival_stream(spark, data, state)
+    again = run_arrival_stream(p, data, state)
     assert again.exceptAll(streamed).count() == 0 and streamed.exceptAll(again).count() == 0
