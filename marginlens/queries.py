@@ -13,7 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marginlens.operators import compare
 from marginlens.plans import jobs
