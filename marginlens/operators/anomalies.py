@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from marginlens.config import COST_SETUP_COMPONENTS, FLAG_CATEGORIES, RULE_ORDER
 
@@ -225,9 +226,12 @@ FLAG_COLUMNS = [
     "marketplace", "period", "rule_ord", "rule", "is_channel", "sku", "lens", "component",
     "category", "severity", "direction", "reason",
 ]
+# Columns of a flag that tell which one it is; its other numbers are the evidence.
+KEYS = {*RUN, "sku", "lens", "component"}
 
 
-def _common(df: DataFrame, reason: F.Column, channel: bool = False) -> DataFrame:
+def _common(flags: dict[str, DataFrame], flag: str, reason: F.Column, channel: bool = False) -> DataFrame:
+    df = flags[f"flag_{flag}"]
     cols = set(df.columns)
     return df.select(
         *RUN,
@@ -239,32 +243,40 @@ def _common(df: DataFrame, reason: F.Column, channel: bool = False) -> DataFrame
         (F.col("component") if "component" in cols else F.lit(None).cast("string")).alias("component"),
         "category", "severity", "direction",
         reason.alias("reason"),
+        F.lit(flag).alias("flag"),
+        F.array_compact(F.array(*[
+            F.when(F.col(f.name).isNotNull(), F.struct(F.lit(f.name).alias("field"), F.col(f.name).cast("double").alias("value")))
+            for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in KEYS
+        ])).alias("figures"),
     )
 
 
 def detect_anomalies(flags: dict[str, DataFrame]) -> DataFrame:
-    """All flags of every run in one table, overlaps kept, with rule order and a reason."""
+    """All flags of every run in one table, overlaps kept, with rule order, a reason and the figures behind it.
+
+    flag is the rule's name without `flag_`.
+    """
     REASONS = reasons()
     parts = [
-        _common(flags["flag_confirmed_decline"], REASONS["A"]),
-        _common(flags["flag_lens_divergence"], REASONS["B"]),
-        _common(flags["flag_quiet_yoy_decline"], REASONS["C"]),
-        _common(flags["flag_channel_erosion"], REASONS["D_channel"], channel=True),
-        _common(flags["flag_sku_erosion"], REASONS["D_sku"]),
-        _common(flags["flag_channel_ad_efficiency"], REASONS["E_channel"], channel=True),
-        _common(flags["flag_pause_ads"], REASONS["E_pause"]),
-        _common(flags["flag_ad_concentration"], REASONS["E_share"]),
-        _common(flags["flag_high_gross_low_margin"], REASONS["F"]),
-        _common(flags["flag_cost_setup_error"], REASONS["G"]),
-        _common(flags["flag_margin_below_trailing"], REASONS["I_margin"]),
-        _common(flags["flag_ad_above_trailing"], REASONS["I_ad"]),
-        _common(flags["flag_low_volume"], REASONS["H"]),
+        _common(flags, "confirmed_decline", REASONS["A"]),
+        _common(flags, "lens_divergence", REASONS["B"]),
+        _common(flags, "quiet_yoy_decline", REASONS["C"]),
+        _common(flags, "channel_erosion", REASONS["D_channel"], channel=True),
+        _common(flags, "sku_erosion", REASONS["D_sku"]),
+        _common(flags, "channel_ad_efficiency", REASONS["E_channel"], channel=True),
+        _common(flags, "pause_ads", REASONS["E_pause"]),
+        _common(flags, "ad_concentration", REASONS["E_share"]),
+        _common(flags, "high_gross_low_margin", REASONS["F"]),
+        _common(flags, "cost_setup_error", REASONS["G"]),
+        _common(flags, "margin_below_trailing", REASONS["I_margin"]),
+        _common(flags, "ad_above_trailing", REASONS["I_ad"]),
+        _common(flags, "low_volume", REASONS["H"]),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     order = F.create_map(*[x for k, v in RULE_ORDER.items() for x in (F.lit(k), F.lit(v))])
-    return out.withColumn("rule_ord", order[F.col("rule")].cast("int")).select(*FLAG_COLUMNS)
+    return out.withColumn("rule_ord", order[F.col("rule")].cast("int")).select(*FLAG_COLUMNS, "flag", "figures")
 
 
 def sku_scope_flags(flags: dict[str, DataFrame]) -> DataFrame:

@@ -208,3 +208,27 @@ def top_trend_series(trend: DataFrame, topn: int = 5, metric: str = "profit") ->
     return trend.join(top.select("marketplace", "sku", F.col("place").cast("int")), ["marketplace", "sku"]).select(
         "marketplace", "place", "sku", "period_label", "theme", F.col(metric).alias(metric),
     )
+
+
+def theme_seasonality(records: DataFrame) -> DataFrame:
+    """Each theme's mean gross per calendar month, against its mean over all recorded months of the shop.
+
+    A recorded month in which a theme sold nothing counts as 0.
+    """
+    calendar = range(1, 13)
+    month = F.month("period_start")
+    shops = records.select("marketplace", "period_start").distinct().groupBy("marketplace").agg(
+        F.count("*").alias("months"), F.array(*[F.count_if(month == m) for m in calendar]).alias("years"))
+    themes = records.groupBy("marketplace", "theme").agg(
+        F.sum("gross").cast("double").alias("total"),
+        F.array(*[F.coalesce(F.sum(F.when(month == m, F.col("gross"))).cast("double"), F.lit(0.0)) for m in calendar]).alias("gross"),
+    )
+    rows = themes.join(shops, "marketplace").select(
+        "marketplace", "theme", "total", "months", F.inline(F.arrays_zip(
+            F.array(*[F.lit(m) for m in calendar]).alias("calendar_month"), "years", "gross")),
+    ).where("years > 0")
+    average = F.col("gross") / F.col("years")
+    return rows.select(
+        "marketplace", "theme", "calendar_month", F.col("years").cast("int").alias("years"), average.alias("avg_gross"),
+        F.when(F.col("total") != 0, average / (F.col("total") / F.col("months"))).alias("seasonal_index"),
+    )

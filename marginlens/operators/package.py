@@ -115,6 +115,32 @@ def channel_metrics(kpis: DataFrame, changes: DataFrame, shares: DataFrame) -> D
     return kpis.join(nested(changes, "lens_changes"), RUN, "left").join(nested(shares, "bridge"), RUN, "left")
 
 
+def channel_figures(metrics: DataFrame) -> DataFrame:
+    """One row per figure of the written channel metrics; null figures have none.
+
+    Blocks: current, the changes per lens (mom, yoy) and the cost bridges (bridge_mom, bridge_yoy).
+    """
+    def figures(df: DataFrame, block: F.Column) -> DataFrame:
+        names = [c for c in df.columns if c not in (*RUN, "lens")]
+        values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in names])
+        return df.select(*RUN, block.alias("block"), F.inline(values), F.lit(None).cast("double").alias("pct"))
+
+    bridge = metrics.select(*RUN, F.inline("bridge")).select(
+        *RUN, F.concat(F.lit("bridge_"), "lens").alias("block"), F.col("line_item").alias("name"),
+        F.col("delta").alias("value"), F.col("pct_of_profit_change").alias("pct"))
+    current = figures(metrics.drop("lens_changes", "bridge"), F.lit("current"))
+    changes = figures(metrics.select(*RUN, F.inline("lens_changes")), F.col("lens"))
+    return current.unionByName(changes).unionByName(bridge).where("value is not null")
+
+
+def anomaly_evidence(flags: DataFrame) -> DataFrame:
+    """One row per figure that proves a written anomaly flag; channel flags have no SKU."""
+    return flags.select(
+        *RUN, "flag", F.when(~F.col("is_channel"), F.col("sku")).alias("sku"), "lens", "component", "kind", "severity",
+        F.inline("figures"),
+    ).select(*RUN, "flag", "sku", "lens", "component", "field", "kind", "severity", "value")
+
+
 def display_segment(col: F.Column) -> F.Column:
     m = F.create_map(*[x for k, v in SEGMENT_DISPLAY.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(m[col], col)
@@ -177,7 +203,7 @@ def anomaly_export(anomalies: DataFrame, economics: DataFrame, has_context: bool
         F.when(F.col("is_channel"), F.lit(None).cast("string")).otherwise(F.col("sku_theme")).alias("theme"),
         kind[F.col("rule")].alias("kind"), "rule", "severity", lenses.alias("lenses"),
         F.lit("see report_context.md" if has_context else "no logged event").alias("suggested_context"),
-        "component", "direction", F.col("reason").alias("evidence"),
+        "component", "direction", F.col("reason").alias("evidence"), "flag", "lens", "figures",
     )
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginlens.functions.parsing import round_half_up
+
 RUN = ["marketplace", "period"]
+MEASURES = ["gross", "profit", "units"]
 
 
 def portfolio_kpis(channel_totals: DataFrame, shops: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -94,14 +97,33 @@ def restatement_changes(validated: DataFrame, pairs: DataFrame, normalized: Data
         .select("marketplace", F.col("current_period").alias("period"), "lens", "original_file_id",
                 F.col("file_id").alias("restated_file_id"))
     )
-    measures = ["gross", "profit", "units"]
-    rows = normalized.select("file_id", F.col("period").alias("month"), "sku", *measures)
+    rows = normalized.select("file_id", F.col("period").alias("month"), "sku", *MEASURES)
     new = rows.join(restated, rows["file_id"] == restated["restated_file_id"]).select(
-        "marketplace", "period", "lens", "original_file_id", "restated_file_id", "month", "sku", *measures)
+        "marketplace", "period", "lens", "original_file_id", "restated_file_id", "month", "sku", *MEASURES)
     old = rows.join(restated, rows["file_id"] == restated["original_file_id"]).select(
         "marketplace", "period", "lens", "original_file_id", "restated_file_id", "month", "sku",
-        *[(-F.col(m)).alias(m) for m in measures])
+        *[(-F.col(m)).alias(m) for m in MEASURES])
     diffs = new.unionByName(old).groupBy(
         "marketplace", "period", "lens", "original_file_id", "restated_file_id", "month", "sku",
-    ).agg(*[F.sum(m).alias(f"{m}_diff") for m in measures])
+    ).agg(*[F.sum(m).alias(f"{m}_diff") for m in MEASURES])
     return diffs.where((F.col("gross_diff") != 0) | (F.col("profit_diff") != 0) | (F.col("units_diff") != 0))
+
+
+def month_revisions(validated: DataFrame, files: DataFrame, totals: DataFrame) -> DataFrame:
+    """What each valid workbook reported for a shop's month, in the order of the files, and how it changed.
+
+    A window holds the workbooks that report one month of one shop.
+    """
+    reported = (
+        validated.where("valid")
+        .select("marketplace", "file_id", F.explode(F.array("current_period", "baseline_period")).alias("period"))
+        .join(totals.select("file_id", "period", *MEASURES), ["file_id", "period"])
+        .join(files.select("file_id", F.col("modified_at").alias("reported_at")), "file_id")
+        .withColumns({m: round_half_up(F.col(m), 2) for m in MEASURES})
+    )
+    in_order = Window.partitionBy("marketplace", "period").orderBy("reported_at", "file_id")
+    return reported.select(
+        "marketplace", F.col("period").alias("month"), F.row_number().over(in_order).alias("revision"), "file_id",
+        "reported_at", *MEASURES,
+        *[round_half_up(F.col(m) - F.lag(m).over(in_order), 2).alias(f"{m}_change") for m in MEASURES],
+    )

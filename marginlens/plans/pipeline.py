@@ -428,6 +428,10 @@ class Pipeline:
     def top_trend_series(self) -> DataFrame:
         return history.top_trend_series(self.sku_trend_series, self.s.trend_top_n)
 
+    @cached_property
+    def theme_seasonality(self) -> DataFrame:
+        return history.theme_seasonality(self._history.record_periods)
+
     # -- data quality ------------------------------------------------------------
     @cached_property
     def diagnostic_sheets(self) -> DataFrame:
@@ -590,3 +594,7 @@ class Pipeline:
     @cached_property
     def restatement_changes(self) -> DataFrame:
         return portfolio.restatement_changes(self.validate_file_periods, self.pair_lenses, self.normalize_skus)
+
+    @cached_property
+    def month_revisions(self) -> DataFrame:
+        return portfolio.month_revisions(self.validate_file_periods, self.t.pl_files, self.period_totals)

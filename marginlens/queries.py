@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginlens.operators import compare
+from marginlens.operators import anomalies, compare, package
 from marginlens.plans import jobs
 from marginlens.plans.pipeline import Pipeline
 from marginlens.session import ensure_checkpoint_dir
@@ -208,7 +208,7 @@ flag_low_volume = _flag("flag_low_volume")
 
 
 def detect_anomalies(spark, data_dir):
-    return pipeline(spark, data_dir).detect_anomalies
+    return _cols(pipeline(spark, data_dir).detect_anomalies, *anomalies.FLAG_COLUMNS)
 
 
 def anomaly_rollup(spark, data_dir):
@@ -293,6 +293,10 @@ def top_trend_series(spark, data_dir):
     return pipeline(spark, data_dir).top_trend_series
 
 
+def theme_seasonality(spark, data_dir):
+    return pipeline(spark, data_dir).theme_seasonality
+
+
 # -- package ----------------------------------------------------------------------
 def channel_kpis(spark, data_dir):
     return pipeline(spark, data_dir).channel_kpis
@@ -335,6 +339,20 @@ def read_package(spark, data_dir):
     return jobs.package_records(spark, root)
 
 
+def package_channel_metrics(spark, data_dir):
+    """Write every run's package and return the figures of its channel metrics, read back."""
+    root = job_root(spark, "package")
+    jobs.write_package(pipeline(spark, data_dir), root)
+    return package.channel_figures(jobs.read_package(spark, root, "channel_metrics"))
+
+
+def package_anomaly_evidence(spark, data_dir):
+    """Write every run's package and return the figures behind its anomaly flags, read back."""
+    root = job_root(spark, "package")
+    jobs.write_package(pipeline(spark, data_dir), root)
+    return package.anomaly_evidence(jobs.read_package(spark, root, "anomaly_flags"))
+
+
 def commit_run_ledger(spark, data_dir):
     """Write every run's package, record the written runs, and return the ledger."""
     p = pipeline(spark, data_dir)
@@ -421,3 +439,6 @@ def persistent_flags(spark, data_dir):
 def restatement_changes(spark, data_dir):
     return pipeline(spark, data_dir).restatement_changes
 
+
+def month_revisions(spark, data_dir):
+    return pipeline(spark, data_dir).month_revisions
