@@ -7,9 +7,11 @@ classes are compared by MinHash signatures and, in the end, by their full sets:
   branch of its minwise token at a place that the node chooses.  Similar sets often
   take the same path, others seldom do.
 * Small nodes are compared exhaustively.  In larger nodes all members are compared
-  with a few leaders, which holds groups of copies together, and then go further down.
-* Independent trees repeat this until a pair at the threshold meets with a chance of
-  `RECALL`.  All pairs found are confirmed on the full sets.
+  with a few leaders, which ties most groups of copies together.  Members outside the
+  largest tied group are then compared with the whole node; if they are too many for
+  that, the node's members first go further down, each on several branches.
+* Trees and branches are as many as let a pair at the threshold meet with a chance of
+  `RECALL` over all steps.  All pairs found are confirmed on the full sets.
 
 Groups of similar documents are the connected components of the confirmed links.
 Within a node, clearly similar members need only enough links to stay connected, so
@@ -22,7 +24,7 @@ document fall into its group.  An empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -42,8 +44,10 @@ PLACES = 128
 POSSIBLE, CLEAR = 0.14, 0.10
 #: Members of a node that is compared exhaustively, and leaders of a larger one.
 NODE, LEADERS = 500, 2
-#: Steps that members of nodes which are still large go further down, time after time.
-STEPS = (2, 4, 8, 16)
+#: Steps that members of large nodes go further down at a time, and how many times at most.
+STEPS, TIMES = 4, 3
+#: Times `NODE` members outside the largest tied group for which a node is compared at once.
+BANDS = 8
 
 _factors = np.random.default_rng(11).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -109,18 +113,60 @@ def _roots(classes: DataFrame, trees: int, depth: int) -> DataFrame:
     return classes.select("set_id", "signature").mapInArrow(run, "node long, set_id long")
 
 
-def _further(members: DataFrame, steps: int) -> DataFrame:
-    """Members (node, set_id, signature) of large nodes, some steps further down."""
+def _further(members: DataFrame, branches: int) -> DataFrame:
+    """Members (node, set_id, signature) of large nodes, `STEPS` further down on each branch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column("node").to_numpy().view(np.uint64)
-            nodes = _descend(nodes, _tokens(batch.column("signature")), steps).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), batch.column("set_id")], ["node", "set_id"])
+            nodes, tokens = batch.column("node").to_numpy().view(np.uint64), _tokens(batch.column("signature"))
+            for branch in range(branches):
+                ends = _descend(mix(nodes + np.uint64(branch + 1)), tokens, STEPS).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ends), batch.column("set_id")], ["node", "set_id"])
 
     return members.select("node", "set_id", "signature").mapInArrow(run, "node long, set_id long")
 
 
+def miss_chance(similarity: float, stages: list[tuple[int, int]]) -> float:
+    """The chance that a pair meets in no node after all stages of (branches, steps)."""
+    miss = 0.0
+    for branches, steps in reversed(stages):
+        miss = (1 - similarity**steps * (1 - miss)) ** branches
+    return miss
+
+
+def _branches(similarity: float, stages: list[tuple[int, int]]) -> int:
+    """Branches of the next stage that use up half of what `stages` leave of the chance to miss a pair."""
+    most = (miss_chance(similarity, stages) + 1 - RECALL) / 2
+    branches = 1
+    while miss_chance(similarity, [*stages, (branches, STEPS)]) > most:
+        branches += 1
+    return branches
+
+
+def _outside(large: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members (node, set_id, n) with `outside`, whether they are outside the node's largest tied group, and their number."""
+    tied = large.select("node", "set_id", "n").join(roots.toDF("_id", "root"), F.col("set_id") == F.col("_id"), "left")
+    tied = tied.select("node", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+    largest = tied.groupBy("node", "root").agg(F.count("*").alias("size")).groupBy("node").agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"), (F.sum("size") - F.max("size")).alias("n_outside")
+    )
+    return tied.join(largest, "node").select(
+        "node", "set_id", "n", "n_outside", (F.col("root") != F.col("largest")).alias("outside")
+    )
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """node and set_id: small nodes in which every member outside the tied group meets all members of its large node."""
+    parts = members.filter("n_outside > 0").select(
+        "node", "set_id", "outside", F.ceil(F.col("n") / NODE).alias("parts"), F.ceil(F.col("n_outside") / NODE).alias("bands")
+    ).withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("band", F.pmod(F.xxhash64("set_id", F.lit(1)), "bands"))
+    zero = F.lit(0).cast("long")
+    own = F.transform(F.sequence(zero, F.col("bands") - 1), lambda band: F.xxhash64("node", band, "part"))
+    others = F.filter(F.sequence(zero, F.col("parts") - 1), lambda part: F.col("outside") & (part != F.col("part")))
+    others = F.transform(others, lambda part: F.xxhash64("node", "band", part))
+    return parts.select(F.explode(F.concat(own, others)).alias("node"), "set_id")
+
+
 def links_within(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a small node to confirm, by position.
 
@@ -165,31 +211,34 @@ def _compare(members: DataFrame, similarity: float) -> DataFrame:
     return members.mapInArrow(run, "a long, b long")
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs a < b of classes (set_id, signature) that may be similar, each once."""
+def _links(classes: DataFrame, similarity: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links a, b that tie similar classes (set_id, signature) together; `confirm` keeps the similar ones of pairs a < b."""
     n = classes.count()
     depth = max(0, math.ceil(math.log10(max(n, 1) / NODE)))
     trees = 1 if not depth else math.ceil(math.log(1 - RECALL) / math.log(1 - similarity**depth))
     tokens = classes.select("set_id", "signature")
-    cells = _roots(classes, trees, depth)
+    cells, stages = _roots(classes, trees, depth), [(trees, depth)]
     leaders = [F.min_by("set_id", F.xxhash64("set_id", F.lit(k))) for k in range(LEADERS)]
-    pairs = []
-    for steps in [*STEPS, 0, None]:
+    pairs, links = [], []
+    for time in range(TIMES + 1):
         sizes = cells.groupBy("node").agg(F.count("*").alias("n"), F.array(*leaders).alias("leaders")).filter("n > 1")
         members = cells.join(sizes, "node").checkpoint()
         large = members.filter(F.col("n") > NODE)
         pairs.append(_compare(members.filter(F.col("n") <= NODE).join(tokens, "set_id"), similarity))
-        if len(pairs) == 1:
-            led = large.select("set_id", F.explode("leaders").alias("leader")).filter("set_id != leader")
-            pairs.append(led.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")))
         if large.isEmpty():
             break
-        if steps:
-            cells = _further(large.join(tokens, "set_id"), steps)
-        else:  # what is still together is nearly equal and tied to its leaders; it is compared in parts
-            part = F.pmod(F.xxhash64("set_id"), F.ceil(2 * F.col("n") / NODE))
-            cells = large.select(F.xxhash64("node", part).alias("node"), "set_id")
-    return reduce(DataFrame.union, pairs).distinct()
+        led = large.select("set_id", F.explode("leaders").alias("leader")).filter("set_id != leader")
+        led = led.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+        links.append(confirm(led.checkpoint()).checkpoint())
+        large = _outside(large, connected_components(reduce(DataFrame.union, links))).checkpoint()
+        at_once = F.lit(time == TIMES) | (F.col("n_outside") <= BANDS * NODE)
+        pairs.append(_compare(_parts(large.filter(at_once)).join(tokens, "set_id"), similarity))
+        large = large.filter(~at_once)
+        if large.isEmpty():
+            break
+        stages.append((_branches(similarity, stages), STEPS))
+        cells = _further(large.join(tokens, "set_id"), stages[-1][0])
+    return reduce(DataFrame.union, [*links, confirm(reduce(DataFrame.union, pairs).distinct().checkpoint())])
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -219,21 +268,22 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         F.min(F.struct("text_id", "doc_id")).alias("sample"), F.first("signature").alias("signature")
     ).select("set_id", "sample.*", "signature").checkpoint()
 
-    pairs = _candidates(classes, percent / 100).checkpoint()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
-    involved = involved.select("set_id", F.col("text_id").alias("_id"), F.col("doc_id").alias("_doc"))
-    texts = keyed.join(involved, (F.col("text_id") == F.col("_id")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
-
     def full(block: Block) -> dict[str, np.ndarray]:
         owner, hashes = shingles(block, size)
         rows = np.empty(block.n, object)
         rows[:] = np.split(hashes.view(np.int64), np.searchsorted(owner, np.arange(1, block.n)))
         return {"shingles": rows}
 
-    sets = with_columns(
-        texts.select("set_id", "text"), "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], full
-    ).select("set_id", "shingles").dropDuplicates(["set_id"])
-    roots = connected_components(_confirm(pairs, sets, percent))
+    def confirm(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
+        involved = involved.select("set_id", F.col("text_id").alias("_id"), F.col("doc_id").alias("_doc"))
+        texts = keyed.join(involved, (F.col("text_id") == F.col("_id")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+        sets = with_columns(
+            texts.select("set_id", "text"), "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], full
+        ).select("set_id", "shingles").dropDuplicates(["set_id"])
+        return _confirm(pairs, sets, percent)
+
+    roots = connected_components(_links(classes, percent / 100, confirm))
 
     texts = described.groupBy("text_id").agg(
         F.first("set_id").alias("set_id"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("first_id")

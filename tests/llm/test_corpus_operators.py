@@ -63,6 +63,19 @@ def test_near_duplicates_beyond_one_node(spark):
     assert (found.loc[found.doc_id >= 1_300, "kept"]).all()
 
 
+def test_an_original_meets_copies_that_differ_from_each_other(spark):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"w{i}" for i in range(91))]
+    for copy in range(2_000):
+        edited = set(rng.choice(91, 9, replace=False).tolist())
+        texts.append(" ".join(f"c{copy}x{i}" if i in edited else f"w{i}" for i in range(91)))
+    texts += [f"o{i} p{i} q{i}" for i in range(4_000)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    found = group_near_duplicates(docs, size=1).toPandas()
+    assert (found.loc[found.doc_id <= 2_000, "component_id"] == 0).mean() > 0.99
+    assert found.loc[found.doc_id > 2_000, "kept"].all()
+
+
 def test_recurring_lines_go_from_all_but_one_text(spark):
     notice, passage = "All rights reserved 2019", " ".join(f"p{'abcdefghij'[i % 10]}{'klmno'[i % 5]}" for i in range(60))
     texts = [f"own line of text {'abcdefgh'[i]}\n{notice.replace('2019', str(2010 + i))}\nhm\n" for i in range(5)]
