@@ -1,12 +1,12 @@
 """Personal data: e-mail and IP addresses, card and phone numbers.
 
 Patterns find what is written in the usual form.  A character-level bidirectional
-LSTM with CRF transitions, trained on spans that the patterns label, adds spans that
-depart from it.  It reads overlapping windows around digits and at signs, without
+LSTM with CRF transitions, trained on spans that the patterns label and on the same
+phone and card numbers in other spellings, adds spans that depart from it.  It reads overlapping windows around digits and at signs, without
 which there is no span of any kind; of a window only the middle counts, so that every
 character is decided once, with the text on both sides.  Spans are then read from the
-whole text's tags.  A span that touches a match of the patterns, also one that failed
-its check, isn't added.
+whole text's tags.  A span isn't added if it touches a span of the patterns or a number
+of its own kind that failed its check, or if its digits can't be of its kind.
 
 A null text counts as empty.  Copies get equal spans.  An empty table gives an empty
 result.
@@ -31,6 +31,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CLUE = re.compile("[0-9@]")
+DATE = re.compile(r"(?:(?:19|20)[0-9]{2}([-./\x20])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-./\x20])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
 
 #: Characters of a window and of its middle, and the shortest span that the tagger adds.
 WINDOW, MIDDLE, SHORTEST = 64, 32, 7
@@ -52,8 +53,25 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _digits(match: re.Match) -> str:
-    return re.sub("[^0-9]", "", match.group())
+def _digits(value: str) -> str:
+    return re.sub("[^0-9]", "", value)
+
+
+def _is_ip(value: str) -> bool:
+    parts = re.findall("[0-9]+", value)
+    return len(parts) == 4 and all(int(part[-4:]) <= 255 and not part[:-4].strip("0") for part in parts)
+
+
+def _is_card(value: str) -> bool:
+    return 16 <= len(_digits(value)) <= 19 and passes_luhn(_digits(value))
+
+
+def _is_phone(value: str) -> bool:
+    return 8 <= len(_digits(value)) <= 15
+
+
+#: Whether the digits of a value can be of each kind.
+CHECKS = (lambda value: True, _is_ip, _is_card, _is_phone)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,20 +87,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
-def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """Spans as (kind, start, end), by kind and start, and the matches that failed a check."""
+def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Spans as (kind, start, end), by kind and start, and the matches that failed the check of their kind."""
     spans, failed = [(0, *span) for span in _emails(text)], []
-    checks = (
-        (IP, lambda m: all(int(part[-4:]) <= 255 and not part[:-4].strip("0") for part in m.group().split("."))),
-        (CARD, lambda m: 16 <= len(_digits(m)) <= 19 and passes_luhn(_digits(m))),
-        (PHONE, lambda m: 8 <= len(_digits(m)) <= 15),
-    )
-    for kind, (pattern, holds) in enumerate(checks, 1):
+    for kind, pattern in enumerate((IP, CARD, PHONE), 1):
         for m in pattern.finditer(text):
-            if holds(m):
-                spans.append((kind, *m.span()))
-            else:
-                failed.append(m.span())
+            (spans if CHECKS[kind](m.group()) else failed).append((kind, *m.span()))
     return spans, failed
 
 
@@ -120,15 +130,39 @@ def tagged_spans(starts: np.ndarray, tags: np.ndarray) -> list[tuple[int, int, i
     return [(int(kinds[i]) - 1, int(places[i]), int(places[j]) + 1) for i, j in zip(first, last, strict=True) if kinds[i]]
 
 
+def respelled(text: str, spans: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with dots in card numbers and phone numbers without plus sign or country code, and its spans."""
+    parts, new, last, length = [], [], 0, 0
+    for n, (kind, start, end) in enumerate(sorted(spans, key=lambda span: span[1:])):
+        if start < last:
+            continue
+        value = text[start:end]
+        if KINDS[kind] == "card":
+            value = ".".join(re.findall("[0-9]{1,4}", _digits(value)))
+        elif KINDS[kind] == "phone" and not value[1:].isdigit():
+            value = value[1:] if n % 2 else re.sub(r"^\+[0-9]+[\x20.-]*", "", value)
+        parts += [text[last:start], value]
+        length += start - last
+        new.append((kind, length, length + len(value)))
+        length, last = length + len(value), end
+    return "".join([*parts, text[last:]]), new
+
+
 def fit_tagger(texts: list[str], steps: int = 350) -> SequenceTagger:
     """A tagger that learns from the spans that the patterns find in `texts`."""
     rows, tags, edge = [np.zeros((0, WINDOW), int)], [np.zeros((0, WINDOW), int)], (WINDOW - MIDDLE) // 2
-    for text in texts:
-        spans, failed = pattern_spans(text)
+    examples = [(text, pattern_spans(text)[0]) for text in texts]
+    examples += [respelled(text, spans) for text, spans in examples if any(kind >= 2 for kind, _, _ in spans)]
+    for text, spans in examples:
+        failed = pattern_spans(text)[1]
         starts, found = windows(text)
         own = np.concatenate((np.zeros(edge, int), span_tags(len(text), spans), np.zeros(WINDOW, int)))
-        # A match that failed its check may still be a span that was mistyped: such windows teach nothing.
-        open_ = [(0, i, j) for i, j in failed if j - i > SHORTEST and not any(i < b and a < j for _, a, b in spans)]
+        # A match that failed its check may still be a span that was mistyped or spelled otherwise: such windows
+        # teach nothing.  Shorter numbers without any sign between their digits are no spans.
+        open_ = [
+            (0, i, j) for _, i, j in failed
+            if j - i > SHORTEST and not (j - i < 16 and text[i:j].isdigit()) and not any(i < b and a < j for _, a, b in spans)
+        ]
         unsure = np.concatenate((np.zeros(edge, int), span_tags(len(text), open_), np.zeros(WINDOW, int)))
         clear = ~unsure[starts[:, None] + np.arange(WINDOW)].any(axis=1)
         rows.append(found[clear])
@@ -136,6 +170,20 @@ def fit_tagger(texts: list[str], steps: int = 350) -> SequenceTagger:
     return SequenceTagger(OTHER_LETTER + 1, 2 * len(KINDS) + 1).fit(np.concatenate(rows), np.concatenate(tags), steps)
 
 
+def _may_add(text: str, span: tuple[int, int, int], spans: list, failed: list) -> bool:
+    """Whether a span that the tagger found stands beside those of the patterns."""
+    kind, start, end = span
+    value = text[start:end]
+    cut = text[max(0, start - 1) : start + 1].isdigit() and start > 0 or text[end - 1 : end + 1].isdigit() and end < len(text)
+    if end - start < SHORTEST or cut or not CLUE.search(value) or not CHECKS[kind](value):
+        return False
+    if KINDS[kind] == "phone" and DATE.match(value) or any(start < j and i < end for _, i, j in spans):
+        return False
+    # A match with too few or too many digits for a card or phone number says nothing about the span.
+    touching = [text[i:j] for k, i, j in failed if k == kind and start < j and i < end]
+    return not any(KINDS[kind] == "ip" or KINDS[kind] == "card" and 16 <= len(_digits(match)) <= 19 for match in touching)
+
+
 def _added(texts: list[str], found: list, tagger: SequenceTagger) -> list[list[tuple[int, int, int]]]:
     """What the tagger adds to the spans found in each text."""
     read = [windows(text) for text in texts]
@@ -143,13 +191,9 @@ def _added(texts: list[str], found: list, tagger: SequenceTagger) -> list[list[t
     tags = np.concatenate([tagger.decode(rows[i : i + WINDOWS]) for i in range(0, len(rows), WINDOWS)])
     added, first = [], 0
     for text, (spans, failed), (starts, _) in zip(texts, found, read, strict=True):
-        taken = [s[1:] for s in spans] + failed
         new = tagged_spans(starts, tags[first : first + len(starts)])
         new = [(k, i, min(j, len(text))) for k, i, j in new]
-        added.append([
-            (k, i, j) for k, i, j in new
-            if j - i >= SHORTEST and CLUE.search(text, i, j) and not any(i < b and a < j for a, b in taken)
-        ])
+        added.append([span for span in new if _may_add(text, span, spans, failed)])
         first += len(starts)
     return added
 

@@ -124,6 +124,18 @@ def test_tagger_finds_spans_in_held_out_texts(spark):
     assert found[2]["pattern_spans"] == "email:5:22,ip:26:34"
 
 
+def test_tagger_adds_numbers_in_other_spellings(spark):
+    rng = np.random.default_rng(4)
+    tagger = fit_tagger([invented(rng) for _ in range(150)])
+    # Made-up numbers: phones without plus sign, a card with dots; then one that fails its check, and a date.
+    texts = ["aein rstai (555) 555-1234 naeit", "sania 1 (555) 555-9876 etrin", "tarin 4111.1111.1111.1111 seian"]
+    texts += ["aeits 4111 1111 1111 1112 niras", "ranit 2024-01-15 aesti"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in find_personal_data(docs, tagger).collect()}
+    assert [found[i]["pattern_spans"] for i in range(5)] == [""] * 5
+    assert [found[i]["spans"] for i in range(5)] == ["phone:11:25", "phone:6:22", "card:6:25", "", ""]
+
+
 def test_tagger_gradients():
     tagger, rng = SequenceTagger(5, 3, 4), np.random.default_rng(0)
     rows, tags = rng.integers(0, 5, (3, 7)), rng.integers(0, 3, (3, 7))
