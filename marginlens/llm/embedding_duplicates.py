@@ -4,7 +4,8 @@ Rotations learned from a bounded sample turn vectors into balanced binary codes
 bits seldom differ between close vectors.  Disjoint parts of the codes are the keys of
 hash tables; vectors that share a key in any table are reranked by the cosine of the
 original vectors, in double precision.  The number of tables follows from the bits of
-a key, so that a pair at the threshold shares one with a chance of `RECALL`.
+a key and the angles after centring, which are wider if all vectors have a common part,
+so that a pair at the threshold shares a key with a chance of `RECALL`.
 
 Equal vectors form one class, which is compared once.  A task counts the links of a
 vector and ties linked vectors together; it doesn't write out pairs.  A pair counts in
@@ -33,6 +34,8 @@ SIMILARITY, RECALL = 0.95, 0.995
 SAMPLE = 5_000
 #: Vectors in a bucket, about, and in a block of a larger bucket.
 BUCKET, BLOCK = 64, 1_000
+#: Tables at most; if more are needed, keys get fewer bits instead.
+TABLES = 200
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -50,15 +53,28 @@ def fit_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
     return rotation
 
 
+def centred_angles(sample: np.ndarray, mean: np.ndarray, similarity: float) -> np.ndarray:
+    """The angle, after centring, between each unit vector and one at the threshold from it."""
+    aside = np.random.default_rng(5).normal(size=sample.shape)
+    aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    a, b = sample - mean, similarity * sample + math.sqrt(1 - similarity**2) * aside - mean
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return np.arccos(np.clip((a * b).sum(axis=1) / np.maximum(lengths, 1e-12), -1, 1))
+
+
 class HammingTables:
     """Keys of vectors in every table."""
 
     def __init__(self, sample: np.ndarray, vectors: int, similarity: float):
         self.bits = max(2, math.ceil(math.log2(max(vectors, 2) / BUCKET)))
-        same = (1 - 1.15 * math.acos(similarity) / math.pi) ** self.bits
-        self.tables = math.ceil(math.log(1 - RECALL) / math.log(1 - same))
-        self.mean = sample.mean(axis=0)
-        count = math.ceil(self.bits * self.tables / sample.shape[1])
+        self.mean, self.tables = sample.mean(axis=0), 1
+        same = np.maximum(1 - 1.15 * centred_angles(sample, self.mean, similarity) / math.pi, 0)
+        while ((1 - same**self.bits) ** self.tables).mean() > 1 - RECALL:
+            self.tables += 1
+            if self.tables > TABLES:
+                self.bits, self.tables = self.bits - 1, 1
+        count = max(1, math.ceil(self.bits * self.tables / sample.shape[1]))
         self.rotation = np.hstack([fit_rotation(sample - self.mean, seed) for seed in range(count)])
 
     def keys(self, unit: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from marginlens.llm.embedding_duplicates import link_embeddings
+from marginlens.llm.embedding_duplicates import HammingTables, link_embeddings
 from marginlens.llm.language_model import held_out, score_texts
 from marginlens.llm.line_dedup import drop_recurring_lines
 from marginlens.llm.near_duplicates import group_near_duplicates
@@ -108,6 +108,22 @@ def test_embedding_links_match_brute_force(spark):
     assert (found["n_links"].loc[480:] == 0).all() and found["kept"].loc[480:].all()
 
 
+def test_close_vectors_with_a_common_part_share_a_key():
+    rng = np.random.default_rng(10)
+    common = np.zeros(64)
+    common[0] = np.sqrt(0.7 / 0.3)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    a = unit(common + rng.normal(size=(3_000, 64)) / 8)
+    aside = rng.normal(size=a.shape)
+    aside = unit(aside - (aside * a).sum(axis=1, keepdims=True) * a)
+    b = 0.952 * a + np.sqrt(1 - 0.952**2) * aside
+    tables = HammingTables(a, 10_000_000, 0.95)
+    assert (tables.keys(a) == tables.keys(b)).any(axis=1).mean() > 0.985
+
+
 def test_language_model_counts_and_gain(spark):
     rng = np.random.default_rng(9)
     texts = [" ".join(f"w{(k * 7 + s) % 50}" for k in range(30)) for s in rng.integers(0, 50, 200)] + [None, "", "Unseen words"]
