@@ -1,7 +1,7 @@
 """Words, lines and hashes of whole texts, computed on Arrow buffers with numpy.
 
-A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return.  Null texts count as empty.  Texts are taken in blocks
+A word is a run of bytes other than `gaps`: by default space, tab, line feed, vertical
+tab, form feed and carriage return.  Null texts count as empty.  Texts are taken in blocks
 of about `BLOCK_BYTES`, so memory follows the longest text, not the batch.
 """
 
@@ -63,9 +63,9 @@ def distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Block:
     """Neighbouring texts of a column as one byte array; `offsets` bound the texts."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE):
         self.data, self.offsets, self.n = data, offsets, len(offsets) - 1
-        filled = ~SPACE[data]
+        filled = ~gaps[data]
         edge = offsets[:-1][offsets[:-1] < len(data)]
         before = np.concatenate(([False], filled[:-1])) if len(data) else filled
         before[edge] = False
@@ -97,7 +97,7 @@ class Block:
         return np.searchsorted(self.offsets, starts, side="right") - 1
 
 
-def blocks(column: pa.Array) -> Iterator[Block]:
+def blocks(column: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[Block]:
     """The texts of a string or binary column, in order."""
     column = column.cast(pa.large_binary())
     if column.null_count:
@@ -111,7 +111,7 @@ def blocks(column: pa.Array) -> Iterator[Block]:
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1)
         last = min(last, len(column), first + 20_000)
-        yield Block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield Block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], gaps)
         first = last
 
 
