@@ -63,6 +63,10 @@ class Tokenizer(dict):
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def round_trip(self, text: str) -> tuple[bytes, bytes]:
+        ids = self.encode(text)
+        return ids, self.decode(ids)
+
 
 @lru_cache(maxsize=2)
 def tokenizer(ranks: bytes) -> Tokenizer:
@@ -117,36 +121,41 @@ def stitch(streams: list[Stream], bpe: Tokenizer) -> bytes:
     return b"".join([*done, now.part(first, now.bounds[-1])])
 
 
-def _map_column(docs: DataFrame, column: str, new: str, ranks: bytes, method: str) -> DataFrame:
-    """`docs` with the binary column `new`, made from `column` by a method of the tokenizer."""
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != new.lower()])
-    at, schema = docs.columns.index(column), T.StructType(docs.schema.fields + [T.StructField(new, T.BinaryType())])
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+def _map_column(docs: DataFrame, column: str, new: list[str], ranks: bytes, method: str) -> DataFrame:
+    """`docs` with the binary columns `new`, made from `column` by a method of the tokenizer."""
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in new])
+    schema = T.StructType(docs.schema.fields + [T.StructField(n, T.BinaryType()) for n in new])
+    empty = b"" if len(new) == 1 else (b"",) * len(new)
+    at, shared = docs.columns.index(column), docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = getattr(tokenizer(shared.value), method)
         for batch in batches:
-            made, size, first = [], 0, 0
+            made, size, first = [[] for _ in new], 0, 0
             for i, value in enumerate(batch.column(at)):
                 value = value.as_py()
-                made.append(make(value) if value else b"")
-                size += len(made[-1])
+                value = make(value) if value else empty
+                for column_made, v in zip(made, value if len(new) > 1 else [value], strict=True):
+                    column_made.append(v)
+                    size += len(v)
                 if size >= BATCH_BYTES or i == len(batch) - 1:
                     part = batch.slice(first, i + 1 - first)
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())], schema.names)
-                    made, size, first = [], 0, i + 1
+                    yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(m, pa.binary()) for m in made]], schema.names)
+                    made, size, first = [[] for _ in new], 0, i + 1
 
     return docs.mapInArrow(run, schema)
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, column: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, column: str = "text", round_trip: bool = False) -> DataFrame:
     """`docs` plus ids, the tokens of `column` as little-endian unsigned 32-bit integers.
 
-    `ranks` is the content of a rank file.  A column named ids is replaced.
+    `ranks` is the content of a rank file.  With `round_trip`, the same pass also decodes the
+    ids, as `decode_ids` would.  Columns named like new ones are replaced.
     """
-    docs = docs.drop("ids")
+    new = ["ids", "decoded"] if round_trip else ["ids"]
+    docs = docs.drop(*new)
     is_long = F.coalesce(F.length(column) > CHUNK, F.lit(False))
-    short = _map_column(docs.filter(~is_long), column, "ids", ranks, "encode")
+    short = _map_column(docs.filter(~is_long), column, new, ranks, "round_trip" if round_trip else "encode")
     # Chunks of each different long text, however many documents have it.
     long = docs.filter(is_long).withColumn("_text_key", F.sha2(column, 256))
     texts = long.groupBy("_text_key").agg(F.first(column).alias("_text"))
@@ -168,12 +177,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, column: str = "text") -> DataFra
             Stream(r["start"], r["text"], np.frombuffer(r["bounds"], np.int64), np.frombuffer(r["cuts"], np.int64), r["ids"])
             for r in rows
         ]
-        ids = stitch(streams, tokenizer(shared.value))
-        return pa.table({"_text_key": [rows[0]["_text_key"]], "ids": pa.array([ids], pa.binary())})
+        bpe = tokenizer(shared.value)
+        ids = stitch(streams, bpe)
+        made = {"ids": ids, "decoded": bpe.decode(ids) if round_trip else b""}
+        return pa.table({"_text_key": [rows[0]["_text_key"]]} | {n: pa.array([made[n]], pa.binary()) for n in new})
 
     encoded = (
         chunks.mapInPandas(pre_tokenise, "_text_key string, start int, text string, bounds binary, cuts binary, ids binary")
-        .groupBy("_text_key").applyInArrow(join_up, "_text_key string, ids binary")
+        .groupBy("_text_key").applyInArrow(join_up, ", ".join(["_text_key string", *[f"{n} binary" for n in new]]))
     )
     return short.unionByName(long.join(encoded, "_text_key").drop("_text_key"))
 
@@ -183,7 +194,7 @@ def decode_ids(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     A column named decoded is replaced.
     """
-    return _map_column(docs, "ids", "decoded", ranks, "decode")
+    return _map_column(docs, "ids", ["decoded"], ranks, "decode")
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
@@ -196,7 +207,7 @@ def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of what they decode to."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     ranks = read_ranks()
-    return decode_ids(encode_texts(docs, ranks).drop("text"), ranks).select(
+    return encode_texts(docs, ranks, round_trip=True).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -29,6 +29,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,7 @@ from marginlens.llm.text import LOWER, Block, distinct, mix, window_hash, with_c
 from marginlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS, SIMILARITY, RECALL = 5, 80, 0.995
-#: Minwise tokens of a signature.  Shares of equal ones differ from the similarity by 0.035 at most times.
+#: Minwise tokens of a signature, a byte each.  Shares of equal ones differ from the similarity by 0.035 at most times.
 PLACES = 128
 POSSIBLE, CLEAR = 0.14, 0.10
 #: Members of a node that is compared exhaustively, and leaders of a larger one.
@@ -48,6 +49,8 @@ NODE, LEADERS = 500, 2
 STEPS, TIMES = 4, 3
 #: Times `NODE` members outside the largest tied group for which a node is compared at once.
 BANDS = 8
+#: Documents to confirm up to which their ids go to all tasks, so that texts needn't be shuffled.
+BROADCAST_DOCS = 500_000
 
 _factors = np.random.default_rng(11).integers(1, 2**63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -75,20 +78,20 @@ def signatures(block: Block, size: int) -> dict[str, np.ndarray]:
     owner, hashes = shingles(block, size)
     counts = np.bincount(owner, minlength=block.n)
     some = np.flatnonzero(counts)
-    digest, tokens = np.zeros(block.n, np.uint64), np.zeros((block.n, PLACES), np.uint32)
+    digest, tokens = np.zeros(block.n, np.uint64), np.zeros((block.n, PLACES), np.uint8)
     if len(some):
         first = np.searchsorted(owner, some)
         digest[some] = mix(np.add.reduceat(mix(hashes + np.uint64(1)), first) + counts[some].astype(np.uint64))
         spread = mix(hashes)
         for place, factor in enumerate(_factors):
-            tokens[some, place] = np.minimum.reduceat(spread * factor, first) >> np.uint64(32)
+            tokens[some, place] = mix(np.minimum.reduceat(spread * factor, first)) >> np.uint64(56)
     rows = np.empty(block.n, object)
     rows[:] = [t.tobytes() for t in tokens]
     return {"n_shingles": counts, "set_id": digest.view(np.int64), "signature": rows}
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PLACES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, PLACES)
 
 
 def _descend(nodes: np.ndarray, tokens: np.ndarray, steps: int) -> np.ndarray:
@@ -193,26 +196,29 @@ def links_within(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.
 
 
 def _compare(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs a, b to confirm from members (node, set_id, signature) of small nodes."""
+    """Pairs (node, a, b) to confirm from members (node, set_id, signature) of small nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "node"):
             ids, tokens = table["set_id"].to_numpy(), _tokens(table["signature"])
-            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            node, a, b = ([np.zeros(0, np.int64)] for _ in range(3))
             for first, last in zip(bounds[:-1], bounds[1:], strict=True):
                 if last - first > 1:
                     i, j = links_within(tokens[first:last], similarity)
+                    node.append(np.full(len(i), table["node"][int(first)].as_py()))
                     a.append(ids[first + i])
                     b.append(ids[first + j])
-            a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            node, a, b = np.concatenate(node), np.concatenate(a), np.concatenate(b)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["node", "a", "b"]
+            )
 
     members = members.select("node", "set_id", "signature").repartition("node").sortWithinPartitions("node")
-    return members.mapInArrow(run, "a long, b long")
+    return members.mapInArrow(run, "node long, a long, b long")
 
 
 def _links(classes: DataFrame, similarity: float, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links a, b that tie similar classes (set_id, signature) together; `confirm` keeps the similar ones of pairs a < b."""
+    """Links a, b that tie similar classes (set_id, signature) together; `confirm` keeps the similar ones of pairs (node, a, b), a < b."""
     n = classes.count()
     depth = max(0, math.ceil(math.log10(max(n, 1) / NODE)))
     trees = 1 if not depth else math.ceil(math.log(1 - RECALL) / math.log(1 - similarity**depth))
@@ -227,9 +233,10 @@ def _links(classes: DataFrame, similarity: float, confirm: Callable[[DataFrame],
         pairs.append(_compare(members.filter(F.col("n") <= NODE).join(tokens, "set_id"), similarity))
         if large.isEmpty():
             break
-        led = large.select("set_id", F.explode("leaders").alias("leader")).filter("set_id != leader")
-        led = led.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
-        links.append(confirm(led.checkpoint()).checkpoint())
+        part = F.xxhash64("node", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("n") / NODE)))
+        led = large.select(part.alias("node"), "set_id", F.explode("leaders").alias("leader")).filter("set_id != leader")
+        led = led.select("node", F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
+        links.append(confirm(led).checkpoint())
         large = _outside(large, connected_components(reduce(DataFrame.union, links))).checkpoint()
         at_once = F.lit(time == TIMES) | (F.col("n_outside") <= BANDS * NODE)
         pairs.append(_compare(_parts(large.filter(at_once)).join(tokens, "set_id"), similarity))
@@ -238,16 +245,42 @@ def _links(classes: DataFrame, similarity: float, confirm: Callable[[DataFrame],
             break
         stages.append((_branches(similarity, stages), STEPS))
         cells = _further(large.join(tokens, "set_id"), stages[-1][0])
-    return reduce(DataFrame.union, [*links, confirm(reduce(DataFrame.union, pairs).distinct().checkpoint())])
+    return reduce(DataFrame.union, [*links, confirm(reduce(DataFrame.union, pairs))])
+
+
+def similar_pairs(values: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the pairs a, b are similar: sets by position, each the `values` from its start to the next one."""
+    _, codes = np.unique(values, return_inverse=True)
+    sizes, common = np.diff(np.append(starts, len(values))), np.zeros(len(a), np.int64)
+    marked = np.zeros(len(values), bool)
+    order = np.argsort(a, kind="stable")
+    for mine in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
+        own = codes[starts[a[mine[0]]] :][: sizes[a[mine[0]]]]
+        marked[own] = True
+        common[mine] = np.add.reduceat(marked[codes], starts, dtype=np.int64)[b[mine]]
+        marked[own] = False
+    return 100 * common >= percent * (sizes[a] + sizes[b] - common)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b whose full sets (set_id, shingles) are similar."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("total")).filter(
-        100 * F.col("common") >= percent * (F.col("total") - F.col("common"))
-    ).select("a", "b")
+    """The pairs (node, a, b) whose full sets (node, set_id, shingles) are similar."""
+    held = sets.select("node", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
+    rows = held.union(pairs.select("node", "a", "b", F.lit(None).cast("array<long>")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "node"):
+            for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                rows = table.slice(first, last - first)
+                is_set = rows["b"].is_null()
+                members, mine = rows.filter(is_set), rows.filter(pc.invert(is_set))
+                ids, at = np.unique(members["a"].to_numpy(), return_index=True)
+                shingles = members["shingles"].combine_chunks().take(pa.array(at))
+                starts = np.cumsum([0, *pc.list_value_length(shingles).to_pylist()])[:-1]
+                a, b = (np.searchsorted(ids, mine[c].to_numpy()) for c in ("a", "b"))
+                found = mine.filter(pa.array(similar_pairs(shingles.flatten().to_numpy(), starts, a, b, percent)))
+                yield from found.select(["a", "b"]).combine_chunks().to_batches()
+
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -275,13 +308,18 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         return {"shingles": rows}
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id")
-        involved = involved.select("set_id", F.col("text_id").alias("_id"), F.col("doc_id").alias("_doc"))
+        pairs = pairs.groupBy("a", "b").agg(F.min("node").alias("node")).checkpoint()
+        # A set goes once to each node that has pairs with it, however many they are.
+        involved = pairs.select("node", F.explode(F.array("a", "b")).alias("set_id"))
+        involved = involved.groupBy("set_id").agg(F.collect_set("node").alias("nodes")).join(classes, "set_id")
+        involved = involved.select("set_id", "nodes", F.col("text_id").alias("_id"), F.col("doc_id").alias("_doc")).checkpoint()
+        if involved.count() <= BROADCAST_DOCS:
+            involved = F.broadcast(involved)
         texts = keyed.join(involved, (F.col("text_id") == F.col("_id")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
         sets = with_columns(
-            texts.select("set_id", "text"), "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], full
-        ).select("set_id", "shingles").dropDuplicates(["set_id"])
-        return _confirm(pairs, sets, percent)
+            texts.select("set_id", "nodes", "text"), "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], full
+        )
+        return _confirm(pairs, sets.select(F.explode("nodes").alias("node"), "set_id", "shingles"), percent)
 
     roots = connected_components(_links(classes, percent / 100, confirm))
 
@@ -290,13 +328,15 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     )
     texts = texts.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = texts.filter("n_shingles > 0").groupBy("root").agg(F.min("first_id").alias("smallest"))
+    # Names that no column of `docs` has by chance.
     groups = texts.join(smallest, "root", "left").select(
-        F.col("text_id").alias("_id"), "n_shingles", "smallest", F.when(F.col("n_shingles") > 0, F.col("root")).alias("group_id")
+        F.col("text_id").alias("_near_text"), F.col("n_shingles").alias("_near_n"), F.col("smallest").alias("_near_first"),
+        F.when(F.col("n_shingles") > 0, F.col("root")).alias("_near_group"),
     )
-    component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    return docs.join(groups, F.xxhash64("text") == F.col("_id")).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "n_shingles", component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"), "group_id",
+    component = F.when(F.col("_near_n") > 0, F.col("_near_first")).otherwise(F.col("doc_id"))
+    return docs.withColumn("_near_key", F.xxhash64("text")).join(groups, F.col("_near_key") == F.col("_near_text")).select(
+        *[F.col(f"`{c}`") for c in docs.columns], F.col("_near_n").alias("n_shingles"), component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"), F.col("_near_group").alias("group_id"),
     )
 
 
