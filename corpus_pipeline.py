@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginlens.llm.byte_bpe import decode_ids, encode_texts, read_ranks
+from marginlens.llm.byte_bpe import encode_texts, read_ranks
 from marginlens.llm.line_dedup import drop_recurring_lines
 from marginlens.llm.near_duplicates import group_near_duplicates
 from marginlens.llm.quality_rules import fit_quality_trees, judge_quality
@@ -59,8 +59,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all documents without words."""
     groups = group_near_duplicates(_packed(docs)).filter("kept")
-    # Rows that repeat the kept document count once.
-    apart = F.struct("group_id", F.when(F.col("group_id").isNull(), F.monotonically_increasing_id()).alias("row"))
+    # Rows that repeat a document count once; different documents without words all stay.
+    apart = F.struct("group_id", F.when(F.col("group_id").isNull(), F.xxhash64(*groups.columns)).alias("row"))
     return _unpacked(groups.withColumn("_group", apart).dropDuplicates(["_group"]), docs)
 
 
@@ -72,8 +72,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, source, n_tokens and ids (little-endian unsigned 32-bit integers), and whether they give back the text."""
-    ranks = read_ranks()
-    encoded = decode_ids(encode_texts(docs.select(*READ), ranks), ranks)
+    encoded = encode_texts(docs.select(*READ), read_ranks(), round_trip=True)
     same = F.coalesce(F.col("text").cast("binary"), F.lit(b"")) == F.col("decoded")
     return encoded.select(
         "doc_id", "source", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids", same.alias("round_trip")
