@@ -170,11 +170,11 @@ def _parts(members: DataFrame) -> DataFrame:
     return parts.select(F.explode(F.concat(own, others)).alias("node"), "set_id")
 
 
-def links_within(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a small node to confirm, by position.
+def links_within(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a small node to confirm, and its open members, by position.
 
-    Members that are clearly similar are joined by a tree of such pairs; between the
-    trees, every pair that may reach the similarity is given.
+    Members that are clearly similar are joined by a tree of such pairs.  A member is open
+    if it may reach the similarity with one of another tree.
     """
     n = len(tokens)
     share = np.empty((n, n), np.float32)
@@ -191,29 +191,29 @@ def links_within(tokens: np.ndarray, similarity: float) -> tuple[np.ndarray, np.
         parent[lower] = best[lower]
         label = np.where(lower, seen[np.arange(n), best], label)
     children = np.flatnonzero(parent != np.arange(n))
-    i, j = np.nonzero(np.triu(share >= similarity - POSSIBLE, 1) & (label[:, None] != label))
-    return np.concatenate((children, i)), np.concatenate((parent[children], j))
+    is_open = ((share >= similarity - POSSIBLE) & (label[:, None] != label)).any(axis=1)
+    return children, parent[children], np.flatnonzero(is_open)
 
 
 def _compare(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (node, a, b) to confirm from members (node, set_id, signature) of small nodes."""
+    """Pairs (node, a, b) to confirm from members (node, set_id, signature) of small nodes; b is null for open members."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "node"):
-            ids, tokens = table["set_id"].to_numpy(), _tokens(table["signature"])
-            node, a, b = ([np.zeros(0, np.int64)] for _ in range(3))
+            nodes, ids, tokens = table["node"].to_numpy(), table["set_id"].to_numpy(), _tokens(table["signature"])
+            found = []
             for first, last in zip(bounds[:-1], bounds[1:], strict=True):
                 if last - first > 1:
-                    i, j = links_within(tokens[first:last], similarity)
-                    node.append(np.full(len(i), table["node"][int(first)].as_py()))
-                    a.append(ids[first + i])
-                    b.append(ids[first + j])
-            node, a, b = np.concatenate(node), np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node), pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["node", "a", "b"]
-            )
-
-    members = members.select("node", "set_id", "signature").repartition("node").sortWithinPartitions("node")
+                    i, j, is_open = links_within(tokens[first:last], similarity)
+                    alone = np.full(len(is_open), -1)
+                    found.append(np.stack((np.append(i, is_open) + first, np.append(j + first, alone))))
+            a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+            other = np.where(b < 0, ids[a], ids[b])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(nodes[a]), pa.array(np.minimum(ids[a], other)), pa.array(np.maximum(ids[a], other), mask=b < 0)
+            ], ["node", "a", "b"])
+
+    members = members.select("node", "set_id", "signature").repartition("node").sortWithinPartitions("node", "set_id")
     return members.mapInArrow(run, "node long, a long, b long")
 
 
@@ -248,37 +248,70 @@ def _links(classes: DataFrame, similarity: float, confirm: Callable[[DataFrame],
     return reduce(DataFrame.union, [*links, confirm(reduce(DataFrame.union, pairs))])
 
 
-def similar_pairs(values: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Which of the pairs a, b are similar: sets by position, each the `values` from its start to the next one."""
-    _, codes = np.unique(values, return_inverse=True)
-    sizes, common = np.diff(np.append(starts, len(values))), np.zeros(len(a), np.int64)
-    marked = np.zeros(len(values), bool)
-    order = np.argsort(a, kind="stable")
-    for mine in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
-        own = codes[starts[a[mine[0]]] :][: sizes[a[mine[0]]]]
-        marked[own] = True
-        common[mine] = np.add.reduceat(marked[codes], starts, dtype=np.int64)[b[mine]]
-        marked[own] = False
-    return 100 * common >= percent * (sizes[a] + sizes[b] - common)
+class Sets:
+    """Sets of whole numbers, compared one with all others at a time."""
+
+    def __init__(self, sets: pa.ListArray, percent: int):
+        self.sizes, self.percent = pc.list_value_length(sets).to_numpy().astype(np.int64), percent
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        _, self.codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        self.marked = np.zeros(len(self.codes), bool)
+
+    def similar(self, one: int) -> np.ndarray:
+        """Which sets are similar to the one at a position."""
+        own = self.codes[self.starts[one] :][: self.sizes[one]]
+        self.marked[own] = True
+        common = np.add.reduceat(self.marked[self.codes], self.starts, dtype=np.int64)
+        self.marked[own] = False
+        return 100 * common >= self.percent * (self.sizes + self.sizes[one] - common)
+
+    def confirmed(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which of the pairs a, b are similar."""
+        order, found = np.argsort(a, kind="stable"), np.zeros(len(a), bool)
+        for mine in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(a) else []:
+            found[mine] = self.similar(a[mine[0]])[b[mine]]
+        return found
+
+    def tied(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of similar sets that tie all such pairs together."""
+        group, a, b = np.arange(len(self.sizes)), [], []
+        for one in range(len(group)):
+            others = np.flatnonzero(self.similar(one) & (group != group[one]))
+            joined, first = np.unique(group[others], return_index=True)
+            a += [one] * len(joined)
+            b += others[first].tolist()
+            group[np.isin(group, joined)] = group[one]
+        return np.array(a, int), np.array(b, int)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (node, a, b) whose full sets (node, set_id, shingles) are similar."""
+    """Links a, b of the pairs (node, a, b) whose full sets (node, set_id, shingles) are similar.
+
+    Open members (without b) are compared with all others of their node.
+    """
     held = sets.select("node", F.col("set_id").alias("a"), F.lit(None).cast("long").alias("b"), "shingles")
     rows = held.union(pairs.select("node", "a", "b", F.lit(None).cast("array<long>")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "node"):
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 rows = table.slice(first, last - first)
-                is_set = rows["b"].is_null()
-                members, mine = rows.filter(is_set), rows.filter(pc.invert(is_set))
+                members, wanted = rows.filter(pc.is_valid(rows["shingles"])), rows.filter(pc.is_null(rows["shingles"]))
                 ids, at = np.unique(members["a"].to_numpy(), return_index=True)
                 shingles = members["shingles"].combine_chunks().take(pa.array(at))
-                starts = np.cumsum([0, *pc.list_value_length(shingles).to_pylist()])[:-1]
-                a, b = (np.searchsorted(ids, mine[c].to_numpy()) for c in ("a", "b"))
-                found = mine.filter(pa.array(similar_pairs(shingles.flatten().to_numpy(), starts, a, b, percent)))
-                yield from found.select(["a", "b"]).combine_chunks().to_batches()
+                mine, is_open = wanted.filter(pc.is_valid(wanted["b"])), wanted.filter(pc.is_null(wanted["b"]))
+                if len(mine):
+                    i, j = (np.searchsorted(ids, mine[c].to_numpy()) for c in ("a", "b"))
+                    found = Sets(shingles, percent).confirmed(i, j)
+                    a.append(ids[i[found]])
+                    b.append(ids[j[found]])
+                if len(is_open):
+                    own = np.searchsorted(ids, np.unique(is_open["a"].to_numpy()))
+                    i, j = Sets(shingles.take(pa.array(own)), percent).tied()
+                    a.append(ids[own[i]])
+                    b.append(ids[own[j]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
 
@@ -308,9 +341,12 @@ def group_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
         return {"shingles": rows}
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.groupBy("a", "b").agg(F.min("node").alias("node")).checkpoint()
+        # A pair that met in several nodes is confirmed in one of them.
+        pairs = pairs.groupBy("a", "b", F.when(F.col("b").isNull(), F.col("node")).alias("own")).agg(
+            F.min("node").alias("node")
+        ).select("node", "a", "b").checkpoint()
         # A set goes once to each node that has pairs with it, however many they are.
-        involved = pairs.select("node", F.explode(F.array("a", "b")).alias("set_id"))
+        involved = pairs.select("node", F.explode(F.array_compact(F.array("a", "b"))).alias("set_id"))
         involved = involved.groupBy("set_id").agg(F.collect_set("node").alias("nodes")).join(classes, "set_id")
         involved = involved.select("set_id", "nodes", F.col("text_id").alias("_id"), F.col("doc_id").alias("_doc")).checkpoint()
         if involved.count() <= BROADCAST_DOCS:
