@@ -17,12 +17,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.config import DEFAULTS, SCHEMA_VERSION, Settings
 from marginlens.operators import history, report
 from marginlens.plans.pipeline import Pipeline
+from marginlens.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 RUN = ["marketplace", "period"]
@@ -42,11 +44,12 @@ LEDGER = (
 )
 
 
-#: Empty text, line breaks, quotes and surrounding spaces of keys come back as they were; \N is null.
+#: A null is an empty cell and empty text a quoted one; line breaks, quotes and surrounding spaces stay.
 CSV_FORMAT = {
-    "header": "true", "nullValue": "\\N", "escape": '"',
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
+#: What the reader takes for an empty cell must differ from empty text, or both would be null.
+CSV_READ = CSV_FORMAT | {"nullValue": "\\N", "emptyValue": "", "multiLine": "true"}
 
 
 def _stamp(df: DataFrame, write_id: str) -> DataFrame:
@@ -63,11 +66,15 @@ def _replace(rows: DataFrame, keys: list[str], path: str) -> None:
     writer.partitionBy(*keys).parquet(path)
 
 
-def _read(spark: SparkSession, schema: str, keys: list[str], path: str) -> DataFrame:
+def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
     """A table that earlier jobs wrote, or an empty one if this is the first."""
     empty = spark.createDataFrame([], schema)
-    empty.write.mode("ignore").partitionBy(*keys).parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
 
 
 def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_id: str | None = None,
@@ -76,7 +83,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
 
     Only runs with channel KPIs are written (the KPIs are validated first, in
     the same plan); `runs` narrows the set further.  JSON keeps nulls out of
-    records, CSV writes them as \\N, apart from empty text.  A shop's trends are
+    records, CSV has empty cells for them.  A shop's trends are
     stored once; those with period_end up to a run's month belong to the run.
     """
     write_id = write_id or uuid.uuid4().hex
@@ -116,7 +123,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The components of each run's latest write, with their row counts and the id of the write."""
     # The declared schema keeps a shop code such as 0012 text.
-    return _read(spark, "component string, rows bigint, write_id string, marketplace string, period date", RUN,
+    return _read(spark, "component string, rows bigint, write_id string, marketplace string, period date",
                  os.path.join(root, "manifest"))
 
 
@@ -135,7 +142,7 @@ def read_package(spark: SparkSession, root: str, component: str) -> DataFrame:
     schema = spark.read.parquet(_types(root, component)).schema
     if component in CSV_COMPONENTS:
         # Columns of a CSV file go by their position; partition columns come last.
-        df = spark.read.options(**CSV_FORMAT, multiLine="true").schema(schema).csv(os.path.join(root, "csv", component))
+        df = spark.read.options(**CSV_READ).schema(schema).csv(os.path.join(root, "csv", component))
     else:
         df = spark.read.schema(schema).json(os.path.join(root, "json", component))
     current = read_manifest(spark, root).select(*RUN, "write_id").distinct()
@@ -189,18 +196,18 @@ def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Colum
 
 def read_history(spark: SparkSession, root: str) -> history.StoredHistory:
     """The history that jobs have recorded under `root`; empty before the first job."""
-    def read(schema: str, month: str, name: str) -> DataFrame:
-        return _read(spark, f"{schema}, write_id string", ["marketplace", month], os.path.join(root, "history", name))
+    def read(schema: str, name: str) -> DataFrame:
+        return _read(spark, f"{schema}, write_id string", os.path.join(root, "history", name))
 
-    runs = read(history.RUN_HISTORY, "period_start", "runs")
+    runs = read(history.RUN_HISTORY, "runs")
 
     def current(table: DataFrame, month: str) -> DataFrame:
         writes = runs.select("marketplace", F.col("period_start").alias(month), "write_id")
         return table.join(writes, ["marketplace", month, "write_id"], "left_semi").drop("write_id")
 
     return history.StoredHistory(
-        current(read(history.SKU_HISTORY, "period_start", "sku"), "period_start"),
-        current(read(history.CHANNEL_HISTORY, "month", "channel"), "month"),
+        current(read(history.SKU_HISTORY, "sku"), "period_start"),
+        current(read(history.CHANNEL_HISTORY, "channel"), "month"),
         runs.drop("write_id"),
     )
 
@@ -231,7 +238,7 @@ def append_ledger(root: str, records: DataFrame) -> None:
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every record that jobs have appended under `root`."""
-    return _read(spark, LEDGER, [], os.path.join(root, "ledger"))
+    return _read(spark, LEDGER, os.path.join(root, "ledger"))
 
 
 def resume(p: Pipeline, root: str) -> Pipeline:
@@ -385,26 +392,40 @@ def report_inputs(spark: SparkSession, root: str, s: Settings = DEFAULTS) -> Dat
     Everything comes from the packages under `root`.  Lists of a run are bounded by
     the SKUs of its one workbook sheet.
     """
-    def nest(df: DataFrame, name: str, keys: list[str] = RUN) -> DataFrame:
-        cols = [c for c in df.columns if c not in keys]
-        return df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
-
-    part = {c: read_package(spark, root, c) for c in COMPONENTS}
+    ensure_checkpoint_dir(spark)
+    # Components are stored once read.  Straight from their partitioned files, every join on
+    # the run would repeat the plan of its other side to prune partitions.
+    part = {c: read_package(spark, root, c).checkpoint() for c in COMPONENTS}
+    manifest = read_manifest(spark, root).checkpoint()
     channel, metadata, export = part["channel_metrics"], part["run_metadata"], part["sku_metrics_current"]
     kpis = channel.drop("lens_changes", "bridge")
     changes, shares = channel.select(*RUN, F.inline("lens_changes")), channel.select(*RUN, F.inline("bridge"))
     comparisons = part["sku_comparisons_mom"].unionByName(part["sku_comparisons_yoy"])
-    doc = kpis.join(metadata.drop("has_mom", "has_yoy"), RUN, "left")
-    for name, df in (
-        ("consistency_audit", report.consistency_audit(kpis, changes, s.audit_tolerance)),
-        ("package_audit", report.package_audit(read_manifest(spark, root), metadata)),
-        ("winners_losers", report.winners_losers(comparisons, s.winners_n)),
-        ("top_profit_skus", report.top_profit_skus(export, s.top_profit_n)),
-        ("loss_makers", report.loss_makers(export)),
-        ("lens_disagreements", report.ranked_lens_disagreements(comparisons, s.disagreements_n)),
-        ("waterfall", report.waterfall_steps(shares, changes, kpis)),
-        ("findings", report.annotate_findings(part["data_quality_warnings"], part["anomaly_flags"])),
-    ):
-        doc = doc.join(nest(df, name), RUN, "left")
-    trends = history.top_trend_series(part[TRENDS], s.trend_top_n)
-    return doc.join(nest(trends, "trend_lines", ["marketplace"]), "marketplace", "left")
+    single = {"kpis": kpis, "metadata": metadata.drop("has_mom", "has_yoy")}
+    lists = {
+        "consistency_audit": report.consistency_audit(kpis, changes, s.audit_tolerance),
+        "package_audit": report.package_audit(manifest, metadata),
+        "winners_losers": report.winners_losers(comparisons, s.winners_n),
+        "top_profit_skus": report.top_profit_skus(export, s.top_profit_n),
+        "loss_makers": report.loss_makers(export),
+        "lens_disagreements": report.ranked_lens_disagreements(comparisons, s.disagreements_n),
+        "waterfall": report.waterfall_steps(shares, changes, kpis),
+        "findings": report.annotate_findings(part["data_quality_warnings"], part["anomaly_flags"]),
+    }
+
+    def entries(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        return df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name))
+
+    def listed(name: str) -> F.Column:
+        return F.sort_array(F.collect_list(name)).alias(name)
+
+    rows = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True),
+        [entries(df, name, RUN) for name, df in (single | lists).items()],
+    )
+    docs = rows.groupBy(*RUN).agg(
+        *[F.first(name, ignorenulls=True).alias(name) for name in single], *[listed(name) for name in lists]
+    ).where("kpis is not null")
+    trends = entries(history.top_trend_series(part[TRENDS], s.trend_top_n), "trend_lines", ["marketplace"])
+    trends = trends.groupBy("marketplace").agg(listed("trend_lines"))
+    return docs.select(*RUN, "kpis.*", "metadata.*", *lists).join(trends, "marketplace", "left")

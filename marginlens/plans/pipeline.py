@@ -325,8 +325,7 @@ class Pipeline:
 
     @cached_property
     def anomaly_rollup(self) -> DataFrame:
-        runs = self.pending_runs().join(self.resolve_sources.select(*RUN).distinct(), RUN, "left_semi")
-        return anomalies.anomaly_rollup(self.detect_anomalies, runs)
+        return anomalies.anomaly_rollup(self.detect_anomalies, self.resolve_sources.select(*RUN).distinct())
 
     # -- run outcome and history -------------------------------------------------
     @cached_property
@@ -407,7 +406,7 @@ class Pipeline:
 
     @cached_property
     def trailing_periods(self) -> DataFrame:
-        return history.trailing_periods(self._history.run_history(), self.pending_runs(), self.s.trailing_n)
+        return history.trailing_periods(self._history.run_history(), self.runs, self.s.trailing_n)
 
     @cached_property
     def sku_history(self) -> DataFrame:
