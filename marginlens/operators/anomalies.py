@@ -307,3 +307,17 @@ def anomaly_rollup(anomalies: DataFrame, runs: DataFrame) -> DataFrame:
         .select(*RUN, F.lit("severity").alias("dimension"), "value", "flag_count")
     )
     return category_rows.unionByName(severity_rows)
+
+
+def grouped_anomalies(anomalies: DataFrame) -> DataFrame:
+    """Each run's flags as lists by SKU and by category; every flag is in one list of each grouping.
+
+    Flags of the whole channel share the group without a value.
+    """
+    flag = F.struct("rule_ord", "rule", "sku", "lens", "component", "category", "severity", "direction")
+    groups = F.array(
+        F.struct(F.lit("sku").alias("grouping"), F.when(~F.col("is_channel"), F.col("sku")).alias("value")),
+        F.struct(F.lit("category").alias("grouping"), F.col("category").alias("value")),
+    )
+    return anomalies.select(*RUN, flag.alias("flag"), F.inline(groups)).groupBy(*RUN, "grouping", "value").agg(
+        F.count("*").alias("flag_count"), F.sort_array(F.collect_list("flag")).alias("flags"))

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.config import SCHEMA_VERSION
-from marginlens.functions.parsing import round_half_even
+from marginlens.config import DEFAULTS, SCHEMA_VERSION, TOTAL_PROFIT
+from marginlens.functions.parsing import round_half_even, round_half_up
 
 RUN = ["marketplace", "period"]
 MONEY = "decimal(18,2)"
@@ -151,6 +151,19 @@ def sku_history(history: DataFrame, probes: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def known_months(records: DataFrame, probes: DataFrame, key: list[str], n: int = 3) -> DataFrame:
+    """`probes` (key, period, job_date) with `latest`: their n latest records before the month, latest first.
+
+    Only records (key, period_start, known_on, ...) that were known on the job's date count,
+    so months that are completed late stay unseen by earlier jobs.  A key has one record a
+    month, which bounds its list.
+    """
+    values = F.struct("period_start", *[c for c in records.columns if c not in [*key, "period_start"]])
+    lists = records.groupBy(*key).agg(F.sort_array(F.collect_list(values), asc=False).alias("records"))
+    seen = F.filter("records", lambda r: (r["period_start"] < F.col("period")) & (r["known_on"] <= F.col("job_date")))
+    return probes.join(lists, key, "left").withColumn("latest", F.slice(seen, 1, n)).drop("records")
+
+
 def trailing_means(economics: DataFrame, history_rows: DataFrame) -> DataFrame:
     """Per run and active SKU: plain means of its last n history rows, nulls ignored."""
     gross = F.col("gross").cast("double")
@@ -197,6 +210,44 @@ def sku_trend_series(history: DataFrame) -> DataFrame:
     )
 
 
+def recorded_gates(channel_rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Each recorded month's materiality gate, from what history holds of it."""
+    profit = records.groupBy("marketplace", F.col("period_start").alias("month")).agg(F.sum("profit").alias("skus"))
+    total = channel_rows.where(F.col("line_item") == TOTAL_PROFIT).select("marketplace", "month", "value")
+    base = F.coalesce(F.col("value"), F.col("skus")).cast("double")
+    return profit.join(total, ["marketplace", "month"], "left").select(
+        "marketplace", F.col("month").alias("period"), F.greatest(F.lit(DEFAULTS.gate_floor), DEFAULTS.gate_share * F.abs(base)).alias("gate"))
+
+
+def sku_trend_figures(records: DataFrame, gates: DataFrame) -> DataFrame:
+    """Per recorded SKU month: profit of three months, mean units of six, and where profit is heading.
+
+    Only recorded months up to this one count.  trend_change is how far a least-squares line
+    through the profit of the latest six rises from the first of them to the last; a trend is one
+    if that reaches the month's gate.  Sums are whole cents and months, so they are exact.
+    """
+    own = Window.partitionBy("marketplace", "sku").orderBy("period_start")
+    three, six = own.rowsBetween(-2, 0), own.rowsBetween(-5, 0)
+    x = (F.year("period_start") * 12 + F.month("period_start")).cast("long")
+    y = (F.col("profit") * 100).cast("long")
+    n, sx, sy = F.count("*").over(six), F.sum(x).over(six), F.sum(y).over(six)
+    rise = n * F.sum(x * y).over(six) - sx * sy
+    spread = n * F.sum(x * x).over(six) - sx * sx
+    change = rise.cast("double") * (x - F.min(x).over(six)) / F.when(n > 1, spread) / 100
+    figures = records.select(
+        "marketplace", "sku", F.col("period_start").alias("period"),
+        F.sum("profit").over(three).cast("decimal(18,2)").alias("trailing_3m_profit"),
+        F.avg(F.col("units").cast("double")).over(six).alias("trailing_6m_avg_units"),
+        round_half_up(change, 4).alias("trend_change"),
+    )
+    gate = round_half_up(F.col("gate"), 4)
+    direction = F.when(F.col("trend_change") >= gate, "rising").when(F.col("trend_change") <= -gate, "declining")
+    return figures.join(gates.select("marketplace", "period", "gate"), ["marketplace", "period"], "left").select(
+        "marketplace", "sku", "period", "trailing_3m_profit", "trailing_6m_avg_units", "trend_change",
+        F.when(F.col("trend_change").isNotNull(), direction.otherwise("flat")).alias("trend_direction"),
+    )
+
+
 def top_trend_series(trend: DataFrame, topn: int = 5, metric: str = "profit") -> DataFrame:
     """Full series of each shop's `topn` SKUs by their own latest recorded `metric`."""
     latest = trend.groupBy("marketplace", "sku").agg(

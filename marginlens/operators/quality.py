@@ -17,7 +17,7 @@ from marginlens.config import (
     DQ_PUBLIC_SEVERITY, ORDERS_WITHOUT_PAYOUT, TOTAL_AD_COST, TOTAL_GROSS, UNALLOCATED_CREDIT,
     UNMAPPED_ADS, UNMAPPED_PAYOUT, UNSETTLED_REFERRAL_FEE,
 )
-from marginlens.functions.parsing import number_or_null, number_or_zero
+from marginlens.functions.parsing import exact_sum, number_or_null, number_or_zero, round_half_up
 
 RUN = ["marketplace", "period"]
 DQ_COLUMNS = ["marketplace", "period", "code", "subject_period", "severity", "amount", "row_count"]
@@ -201,3 +201,37 @@ def dq_export(report: DataFrame) -> DataFrame:
         F.coalesce(sev_map[F.col("severity")], F.col("severity")).alias("severity"),
         message.alias("message"),
     ).withColumn("affects", F.coalesce(affects[F.col("code")], F.lit("")))
+
+
+#: Package totals and how the SKU column of the same name compares: costs are positive in packages.
+PACKAGE_TOTALS = {
+    "gross": False, "profit": False, "units": False, "orders": False, "ad_cost": True, "affiliate": True,
+    "shipping": True, "cogs": True, "refund": True,
+}
+
+
+def raw_package_conflicts(kpis: DataFrame, current_rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per run and headline total: the package's figure next to the sum over all SKU rows of its workbook.
+
+    They conflict if they differ by more than `tolerance`.  Totals that the package lacks are left out.
+    """
+    raw = current_rows.groupBy(*RUN).agg(*[exact_sum(F.col(c)).alias(f"raw_{c}") for c in PACKAGE_TOTALS])
+    totals = F.array(*[
+        F.struct(
+            F.lit(c).alias("total"), F.col(c).cast("double").alias("package_value"),
+            round_half_up(F.abs(f"raw_{c}") if is_cost else F.col(f"raw_{c}"), 2).alias("raw_value"),
+        ) for c, is_cost in PACKAGE_TOTALS.items()
+    ])
+    difference = round_half_up(F.col("raw_value") - F.col("package_value"), 2)
+    return kpis.join(raw, RUN).select(*RUN, F.inline(totals)).where("package_value is not null").withColumn(
+        "difference", difference).withColumn("conflict", F.abs("difference") > tolerance)
+
+
+def conflict_warnings(conflicts: DataFrame) -> DataFrame:
+    """A package warning for each conflict, shaped like `dq_export`; the package's figures stay as they are."""
+    message = F.format_string(
+        "%s is %s in the summary, %s over the SKU rows", "total", F.format_number("package_value", 2), F.format_number("raw_value", 2))
+    return conflicts.where("conflict").select(
+        *RUN, F.lit("raw_vs_package_conflict").alias("code"), F.col("period").alias("subject_period"),
+        F.lit("warn").alias("severity"), message.alias("message"), F.concat(F.lit("headline "), "total").alias("affects"),
+    )

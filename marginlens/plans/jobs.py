@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginlens.config import DEFAULTS, SCHEMA_VERSION, Settings
-from marginlens.operators import history, report
+from marginlens.operators import history, quality, report
 from marginlens.plans.pipeline import Pipeline
 from marginlens.session import ensure_checkpoint_dir
 
@@ -60,13 +60,13 @@ def _types(root: str, component: str) -> str:
     return os.path.join(root, "types", SCHEMA_VERSION, component)
 
 
-def _replace(rows: DataFrame, keys: list[str], path: str) -> None:
+def replace_partitions(rows: DataFrame, keys: list[str], path: str) -> None:
     """Write `rows` as Parquet, replacing only the partitions that they are in."""
     writer = rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*keys).parquet(path)
 
 
-def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
+def read_table(spark: SparkSession, schema: str, path: str) -> DataFrame:
     """A table that earlier jobs wrote, or an empty one if this is the first."""
     empty = spark.createDataFrame([], schema)
     try:
@@ -91,7 +91,7 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
     if runs is not None:
         written = written.join(runs.select(*RUN), RUN, "left_semi")
     manifest = p.package_components.join(written, RUN, "left_semi")
-    trends = p.sku_trend_series.join(written.select("marketplace").distinct(), "marketplace", "left_semi")
+    trends = p.package_trends.join(written.select("marketplace").distinct(), "marketplace", "left_semi")
 
     def component_writer(name: str, df: DataFrame):
         # One task per run partition: a run's component is bounded by one sheet,
@@ -116,14 +116,23 @@ def write_package(p: Pipeline, root: str, runs: DataFrame | None = None, write_i
 
     run_concurrently([*(component_writer(name, df) for name, df in p.package_parts(has_context).items()), write_trends])
     # The manifest names the write only after every component of it is in place.
-    _replace(_stamp(manifest, write_id), RUN, os.path.join(root, "manifest"))
+    replace_partitions(_stamp(manifest, write_id), RUN, os.path.join(root, "manifest"))
     return manifest
 
 
+def write_checked_package(p: Pipeline, root: str) -> DataFrame:
+    """Write every run's package with a warning for each total that its SKU rows contradict; return all comparisons."""
+    checked = p.variant(history_from=p)
+    checked.detect_anomalies = p.detect_anomalies
+    checked.dq_export = p.dq_export.unionByName(quality.conflict_warnings(p.raw_package_conflicts))
+    write_package(checked, root)
+    return p.raw_package_conflicts
+
+
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The components of each run's latest write, with their row counts and the id of the write."""
     # The declared schema keeps a shop code such as 0012 text.
-    return _read(spark, "component string, rows bigint, write_id string, marketplace string, period date",
+    return read_table(spark, "component string, rows bigint, write_id string, marketplace string, period date",
                  os.path.join(root, "manifest"))
 
 
@@ -185,7 +194,7 @@ def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Colum
 
     def store(df: DataFrame, month: str, name: str) -> None:
         mine = df.join(runs.select("marketplace", F.col("period").alias(month)), ["marketplace", month], "left_semi")
-        _replace(_stamp(mine, write_id), ["marketplace", month], os.path.join(root, "history", name))
+        replace_partitions(_stamp(mine, write_id), ["marketplace", month], os.path.join(root, "history", name))
 
     run_concurrently([
         lambda: store(p.record_periods, "period_start", "sku"),
@@ -197,7 +206,7 @@ def record_history(p: Pipeline, root: str, runs: DataFrame, ingested_at: F.Colum
 def read_history(spark: SparkSession, root: str) -> history.StoredHistory:
     """The history that jobs have recorded under `root`; empty before the first job."""
     def read(schema: str, name: str) -> DataFrame:
-        return _read(spark, f"{schema}, write_id string", os.path.join(root, "history", name))
+        return read_table(spark, f"{schema}, write_id string", os.path.join(root, "history", name))
 
     runs = read(history.RUN_HISTORY, "runs")
 
@@ -238,7 +247,7 @@ def append_ledger(root: str, records: DataFrame) -> None:
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every record that jobs have appended under `root`."""
-    return _read(spark, LEDGER, os.path.join(root, "ledger"))
+    return read_table(spark, LEDGER, os.path.join(root, "ledger"))
 
 
 def resume(p: Pipeline, root: str) -> Pipeline:
@@ -264,16 +273,19 @@ def resume(p: Pipeline, root: str) -> Pipeline:
     return now
 
 
-def publish(p: Pipeline, root: str, complete: DataFrame, generated_at: F.Column | None = None) -> None:
+def publish(p: Pipeline, root: str, complete: DataFrame, generated_at: F.Column | None = None,
+            ingested_at: F.Column | None = None) -> None:
     """Write packages and history of the runs in `complete`, then their ledger records.
 
+    The times default to now; they may use columns of `complete` and of `p.recorded_runs`.
+
     A failure to record history is logged and doesn't keep the runs from completing.
     """
     if complete.isEmpty():
         return
     write_package(p, root, complete)
     try:
-        record_history(p, root, complete)
+        record_history(p, root, complete, ingested_at)
     except Exception:
         log.warning("history was not recorded; the packages are complete", exc_info=True)
     append_ledger(root, ledger_records(complete, generated_at))

@@ -78,20 +78,23 @@ class Pipeline:
         "anchor_check_active", "anchor_failures", "run_status", "diagnostic_totals", "dq_report", "sku_comparisons",
     )
 
-    def variant(self, **options) -> "Pipeline":
+    def variant(self, pairs: DataFrame | None = None, **options) -> "Pipeline":
         """The same input with other run options, reusing the tables that do not depend on them.
 
-        `tables` may bring another run ledger.
+        `tables` may bring another run ledger.  `pairs`, rows like those of `pair_lenses`, sets
+        which files make up which runs.
         """
         kw = dict(settings=self.s, target=self.target, force=self.force, materialize=self.materialize,
                   history_scope=self.history_scope, history_from=self.history_from)
         kw.update(options)
         other = Pipeline(self.spark, kw.pop("tables", self.t), **kw)
-        shared = self.SHARED + (self.SAME_RUNS if other.target == self.target else ())
+        shared = self.SHARED + (self.SAME_RUNS if pairs is None and other.target == self.target else ())
         if self.target and other.target != self.target:
             shared = tuple(name for name in shared if name not in self.CHOSEN)
         for name in shared:
             other.__dict__[name] = getattr(self, name)
+        if pairs is not None:
+            other.pair_lenses = other._hub(pairs)
         return other
 
     # -- files -----------------------------------------------------------------
@@ -327,6 +330,10 @@ class Pipeline:
     def anomaly_rollup(self) -> DataFrame:
         return anomalies.anomaly_rollup(self.detect_anomalies, self.resolve_sources.select(*RUN).distinct())
 
+    @cached_property
+    def grouped_anomalies(self) -> DataFrame:
+        return anomalies.grouped_anomalies(self.detect_anomalies)
+
     # -- run outcome and history -------------------------------------------------
     @cached_property
     def run_status(self) -> DataFrame:
@@ -423,6 +430,20 @@ class Pipeline:
     def sku_trend_series(self) -> DataFrame:
         return history.sku_trend_series(self._history.record_periods)
 
+    @cached_property
+    def sku_trend_figures(self) -> DataFrame:
+        return history.sku_trend_figures(self._history.record_periods, self.materiality_gate)
+
+    @cached_property
+    def package_trends(self) -> DataFrame:
+        """The package's trend table: the series with the figures of each month, all from history."""
+        stored = self._history
+        figures = history.sku_trend_figures(
+            stored.record_periods, history.recorded_gates(stored.channel_line_history, stored.record_periods))
+        figures = figures.select(
+            "marketplace", "sku", F.last_day("period").alias("period_end"), "trailing_3m_profit", "trailing_6m_avg_units", "trend_direction")
+        return self.sku_trend_series.join(figures, ["marketplace", "sku", "period_end"])
+
     @cached_property
     def top_trend_series(self) -> DataFrame:
         return history.top_trend_series(self.sku_trend_series, self.s.trend_top_n)
@@ -490,6 +511,10 @@ class Pipeline:
     def dq_export(self) -> DataFrame:
         return quality.dq_export(self.dq_report)
 
+    @cached_property
+    def raw_package_conflicts(self) -> DataFrame:
+        return self._hub(quality.raw_package_conflicts(self.channel_kpis, self.current_rows))
+
     # -- package -----------------------------------------------------------------
     @cached_property
     def channel_kpis(self) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from marginlens.operators import anomalies, compare, package
-from marginlens.plans import jobs
+from marginlens.plans import jobs, schedule, uploads
 from marginlens.plans.pipeline import Pipeline
 from marginlens.session import ensure_checkpoint_dir
 from marginlens.streaming import arrival
@@ -332,6 +332,19 @@ def write_package(spark, data_dir):
     return jobs.write_package(pipeline(spark, data_dir), job_root(spark, "package"))
 
 
+def raw_package_conflicts(spark, data_dir):
+    """Write packages that warn where SKU rows contradict their totals, and return all totals compared."""
+    return jobs.write_checked_package(pipeline(spark, data_dir), job_root(spark, "package"))
+
+
+def grouped_anomalies(spark, data_dir):
+    return pipeline(spark, data_dir).grouped_anomalies
+
+
+def sku_trend_figures(spark, data_dir):
+    return pipeline(spark, data_dir).sku_trend_figures
+
+
 def read_package(spark, data_dir):
     """Every row of every component of the written packages, read back."""
     root = job_root(spark, "package")
@@ -413,6 +426,22 @@ def backfill_all_months(spark, data_dir):
     return jobs.backfill_all_months(pipeline(spark, data_dir), job_root(spark, "backfill"))
 
 
+def scheduled_monthly_runs(spark, data_dir):
+    """Replay the job of every first of a month over the workbooks uploaded by then."""
+    return schedule.scheduled_monthly_runs(pipeline(spark, data_dir), job_root(spark, "scheduled"))
+
+
+def upload_package_runs(spark, data_dir):
+    """Take uploaded workbook files to packages, for every shop and month."""
+    tables = [spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("workbook_uploads", "shops")]
+    return uploads.upload_package_runs(*tables, job_root(spark, "uploads"))
+
+
+def incremental_import(spark, data_dir):
+    """Import the uploaded workbooks as a stream, and return each shop's latest figures per month and SKU."""
+    return uploads.run_import_stream(spark, f"{data_dir}/workbook_uploads.parquet", job_root(spark, "import"))
+
+
 def rerun_restated(spark, data_dir):
     """Run again the completed runs whose workbooks changed, and list them."""
     return jobs.rerun_restated(pipeline(spark, data_dir), job_root(spark, "restated"))

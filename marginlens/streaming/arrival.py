@@ -98,7 +98,8 @@ def arrival_evaluations(facts: DataFrame, arrivals: DataFrame, complete_before:
         .otherwise("complete")
     )
     return j.select(*RUN, "step", outcome.alias("outcome"),
-                    F.col("mom.path").alias("mom_source"), F.col("yoy.path").alias("yoy_source"))
+                    F.col("mom.path").alias("mom_source"), F.col("yoy.path").alias("yoy_source"),
+                    F.col("mom.file_id").alias("mom_file_id"), F.col("yoy.file_id").alias("yoy_file_id"))
 
 
 def settle(evaluations: DataFrame) -> DataFrame:
