@@ -11,14 +11,16 @@ Equal vectors form one class, which is compared once.  A task counts the links o
 vector and ties linked vectors together; it doesn't write out pairs.  A pair counts in
 the first table in which it meets.  Buckets larger than `BLOCK` are compared in blocks.
 
-Vectors that are null or zero, hold null or non-finite components or differ in length
-from most others link with nothing.  An empty table gives an empty result.
+Vectors of different lengths, as of different embedding models, don't compare: each length
+has an index of its own.  Vectors that are null or zero or hold null or non-finite components
+link with nothing.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,15 +116,17 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.drop("n_links", "component_id", "kept")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0))
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = length["n"] if length else 0
-    fits = F.coalesce(finite & F.exists("embedding", lambda x: x != 0) & (F.size("embedding") == size), F.lit(False))
-    keyed = vectors.withColumn("_class", F.when(fits, F.xxhash64("embedding")))
-    classes = keyed.filter("_class is not null").groupBy(F.col("_class").alias("id")).agg(
+    fits = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    # Names that no column of `vectors` has by chance.
+    keyed = vectors.withColumn("_link_class", F.when(fits, F.xxhash64("embedding")))
+    classes = keyed.filter("_link_class is not null").groupBy(F.col("_link_class").alias("id")).agg(
         F.first("embedding").alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first_id")
     ).checkpoint()
-    linked = _link_classes(classes, similarity) if size else classes.select("id", F.lit(0).alias("links"), "id").toDF("id", "links", "root")
+    lengths = classes.groupBy(F.size("embedding").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    none = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).filter(F.lit(False))
+    linked = reduce(
+        DataFrame.union, [_link_classes(classes.filter(F.size("embedding") == r["n"]), similarity) for r in lengths], none
+    )
 
     found = classes.drop("embedding").join(
         linked.groupBy("id").agg(F.sum("links").alias("links")), "id", "left"
@@ -130,11 +134,12 @@ def link_embeddings(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     found = found.withColumn("root", F.coalesce("root", "id"))
     smallest = found.groupBy("root").agg(F.min("first_id").alias("smallest"))
     found = found.join(smallest, "root").select(
-        "id", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "smallest"
+        F.col("id").alias("_link_id"), (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("_link_n"),
+        F.col("smallest").alias("_link_first"),
     )
-    component = F.when(F.col("id").isNull(), F.col("vec_id")).otherwise(F.col("smallest"))
-    return keyed.join(found, F.col("_class") == F.col("id"), "left").select(
-        *[F.col(f"`{c}`") for c in vectors.columns], F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    component = F.when(F.col("_link_id").isNull(), F.col("vec_id")).otherwise(F.col("_link_first"))
+    return keyed.join(found, F.col("_link_class") == F.col("_link_id"), "left").select(
+        *[F.col(f"`{c}`") for c in vectors.columns], F.coalesce("_link_n", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 

@@ -74,12 +74,12 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, min_words:
     )
     dropped = (
         candidates.join(recurring, "template").filter("text_id != keeper")
-        .groupBy("text_id").agg(F.collect_set("line_no").alias("_dropped"))
+        .groupBy(F.col("text_id").alias("_dropped_from")).agg(F.collect_set("line_no").alias("_dropped"))
     )
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
     text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, F.col("_text_id") == F.col("text_id"), "left")
+        docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, F.col("_text_id") == F.col("_dropped_from"), "left")
         .select(
             *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
             F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped_lines"),

@@ -107,12 +107,15 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, total: float = TOTAL,
     ).checkpoint()
     budgets = targets.select("source", (F.col("target") - F.col("whole") * F.col("source_size")).alias("budget"))
     cuts = hash_thresholds(tickets, budgets)
+    # A source that is taken whole has no part left, not even documents without words.
+    partly = F.col("target") > F.col("whole") * F.col("source_size")
     plan = targets.alias("a").join(cuts.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")), "left").select(
-        F.col("a.source").alias("_source"), "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut")
+        F.col("a.source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"),
+        F.when(partly & F.col("cut").isNotNull(), F.col("cut")).otherwise(0).alias("_cut"),
     )
     return sized.join(_per_source(plan, targets.count()), F.col("source").eqNullSafe(F.col("_source"))).select(
         *[F.col(f"`{c}`") for c in docs.columns], "size", "source_size", "target",
-        (F.col("whole") + (F.col("_ticket") < F.col("cut")).cast("int")).cast("int").alias("copies"),
+        (F.col("_whole") + (F.col("_ticket") < F.col("_cut")).cast("int")).cast("int").alias("copies"),
     )
 
 

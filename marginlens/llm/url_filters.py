@@ -71,10 +71,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         rules, F.substring("digest", 1, PREFIX_DIGITS) == F.substring("rule_digest", 1, PREFIX_DIGITS)
     ).filter(F.col("digest") == F.col("rule_digest"))
     order = F.struct(F.length("rule"), F.length("rule_host"), F.col("ruling") == "block")
-    judged = matched.groupBy("host", "path").agg(F.max_by(F.struct("rule", "ruling"), order).alias("best"))
+    judged = matched.groupBy("host", "path").agg(F.max_by(F.struct("rule", "ruling"), order).alias("_best_rule"))
     return pages.join(judged, ["host", "path"], "left").select(
-        *[F.col(f"`{c}`") for c in pages.columns], F.col("best.rule").alias("rule"),
-        F.coalesce("best.ruling", F.lit(default)).alias("verdict"),
+        *[F.col(f"`{c}`") for c in pages.columns], F.col("_best_rule.rule").alias("rule"),
+        F.coalesce("_best_rule.ruling", F.lit(default)).alias("verdict"),
     )
 
 

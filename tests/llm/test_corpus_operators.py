@@ -99,13 +99,18 @@ def test_embedding_links_match_brute_force(spark):
     unit = vectors.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     close = unit @ unit.T >= 0.95
-    odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], []]
-    rows = [(i, v.tolist() if i < 480 else v) for i, v in enumerate([*vectors, *odd])]
-    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).toPandas().set_index("vec_id").sort_index()
+    odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0, 3.0], []]
+    rarer = [[1.0, 2.0], [1.0, 2.0], [1.0, 2.1], [-1.0, 2.0]]
+    rows = [(i, v.tolist() if i < 480 else v, "own") for i, v in enumerate([*vectors, *odd, *rarer])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, id string")
+    found = link_embeddings(table).toPandas().set_index("vec_id").sort_index()
+    assert found["n_links"].loc[486:].tolist() == [2, 2, 2, 0] and found["component_id"].loc[486:].tolist() == [486] * 3 + [489]
+    root = components(480, list(zip(*np.nonzero(np.triu(close, 1)), strict=True)))
+    assert np.mean([found.loc[i, "component_id"] == root[i] for i in range(480)]) > 0.98
     links = close.sum(axis=1) - 1
     got = found["n_links"].loc[:479].to_numpy()
     assert (got <= links).all() and got.sum() >= 0.98 * links.sum() > 0
-    assert (found["n_links"].loc[480:] == 0).all() and found["kept"].loc[480:].all()
+    assert (found["n_links"].loc[480:485] == 0).all() and found["kept"].loc[480:485].all()
 
 
 def test_close_vectors_with_a_common_part_share_a_key():
