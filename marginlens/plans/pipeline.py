@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marginlens.config import DEFAULTS, Settings
 from marginlens.operators import (
-    anomalies, compare, history, ingest, metrics, normalize, package, portfolio, quality, report,
+    anomalies, causes, compare, history, ingest, metrics, normalize, package, portfolio, quality, report,
 )
 from marginlens.session import ensure_checkpoint_dir
 from marginlens.sources.tables import Tables
@@ -280,6 +280,15 @@ class Pipeline:
     def structural_movers(self) -> DataFrame:
         return self._hub(compare.structural_movers(self.sku_deltas, self.materiality_gate))
 
+    @cached_property
+    def sku_profit_causes(self) -> DataFrame:
+        return causes.sku_profit_causes(self.role_rows)
+
+    @cached_property
+    def renamed_skus(self) -> DataFrame:
+        chosen = self.normalize_skus.join(self.pair_lenses.select("file_id"), "file_id", "left_semi")
+        return causes.renamed_skus(self.sku_deltas, causes.same_items(chosen))
+
     @cached_property
     def lifecycle_counts(self) -> DataFrame:
         return compare.lifecycle_counts(self.sku_deltas, self.lenses)

@@ -337,6 +337,14 @@ def raw_package_conflicts(spark, data_dir):
     return jobs.write_checked_package(pipeline(spark, data_dir), job_root(spark, "package"))
 
 
+def sku_profit_causes(spark, data_dir):
+    return pipeline(spark, data_dir).sku_profit_causes
+
+
+def renamed_skus(spark, data_dir):
+    return pipeline(spark, data_dir).renamed_skus
+
+
 def grouped_anomalies(spark, data_dir):
     return pipeline(spark, data_dir).grouped_anomalies
 
