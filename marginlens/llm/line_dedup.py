@@ -8,22 +8,35 @@ also one of three stretches behind the leading words.  A template that recurs in
 its lines, all others lose them.  Copies of a document count as one text, so a
 document isn't emptied because it was copied.
 
+Passages may also recur within lines, between a text's own words.  So sentences are
+templates too: a run of neighbouring sentences that another text holds, with
+`passage_words` words or more, goes from the second text on.  Its line breaks stay.
+The first and last sentence of a passage often hold words of the text around it and
+then don't recur, which is why runs count from half the length of a long passage.
+A text that would lose nearly all of itself so is a near copy; it keeps its passages,
+for near-duplicate removal to judge it whole.
+
 Lines of fewer than `min_words` words always stay.  Null and empty texts stay as
-they are.  An empty table gives an empty result.
+they are.  Different texts under one doc_id all keep a passage that they share first.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginlens.session import ensure_checkpoint_dir
 
-MIN_TEXTS, MIN_WORDS = 3, 3
+MIN_TEXTS, MIN_WORDS, PASSAGE_WORDS = 3, 3, 25
+#: A text of which less than this share would be left is a near copy.
+NEAR_COPY = 0.2
 #: Leading words on the way to a leaf, and the least words of a line with a generalised stretch.
 LEADING, GENERALISED_FROM = 3, 12
 WORD_WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 SPACES = r"[\x20\x09-\x0D]+"
+#: Behind a sentence or line; one of under 20 characters belongs to the next.
+SENTENCE_END = r"(?<=[.!?]\x20|[\n。！？])(?<=[^.!?\n。！？]{20}[.!?]?[\x20\n。！？])"
 
 
 def _words_apart(line: Column) -> Column:
@@ -47,15 +60,16 @@ def _templates(line: str, n: str) -> Column:
     return F.when(F.col(n) >= GENERALISED_FROM, F.array(whole, *stretches)).otherwise(F.array(whole))
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS) -> DataFrame:
-    """`docs` (doc_id, text, ...) without recurring lines, plus n_dropped_lines, which replaces such a column."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.drop("n_dropped_lines")
-    texts = docs.filter("text is not null").select(F.xxhash64("text").alias("text_id"), "doc_id", "text")
+def _n_words(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def _recurring_lines(texts: DataFrame, min_texts: int, min_words: int) -> DataFrame:
+    """text_id and line_no of the lines to drop."""
     lines = (
         texts.select("text_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("text_id", "doc_id", "line_no", _words_apart(F.col("line")).alias("line"))
-        .withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+        .withColumn("n", _n_words(F.col("line")))
         .filter(F.col("n") >= min_words)
         .select(
             "text_id", "doc_id", "line_no", _templates("line", "n").alias("templates"),
@@ -72,18 +86,72 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, min_words:
         .groupBy("template").agg(F.count("*").alias("texts"), F.min_by("text_id", earliest).alias("keeper"))
         .filter(F.col("texts") >= min_texts).select("template", "keeper")
     )
-    dropped = (
-        candidates.join(recurring, "template").filter("text_id != keeper")
-        .groupBy(F.col("text_id").alias("_dropped_from")).agg(F.collect_set("line_no").alias("_dropped"))
+    return candidates.join(recurring, "template").filter("text_id != keeper").select("text_id", "line_no")
+
+
+def _shared_passages(texts: DataFrame, passage_words: int) -> DataFrame:
+    """text_id and position of the sentences in passages that an earlier text holds."""
+    sentences = (
+        texts.select("text_id", "doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("position", "sentence"))
+        .select("text_id", "doc_id", "position", _words_apart(F.trim("sentence", F.lit(" \n"))).alias("sentence"))
+        .filter("sentence != ''")
+        .select("text_id", "doc_id", "position", _n_words(F.col("sentence")).alias("n"), F.xxhash64("sentence").alias("template"))
+        .checkpoint()
     )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    shared = (
+        sentences.groupBy("template")
+        .agg(F.min("text_id").alias("a"), F.max("text_id").alias("b"), F.min("doc_id").alias("first"))
+        .filter("a < b").select("template", "first")
+    )
+    later = (
+        sentences.join(shared, "template")
+        .groupBy("text_id", "position", "n", "first").agg(F.min("doc_id").alias("doc_id"))
+        .filter(~F.col("doc_id").eqNullSafe(F.col("first")))
+    )
+    in_text = Window.partitionBy("text_id")
     return (
-        docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, F.col("_text_id") == F.col("_dropped_from"), "left")
-        .select(
-            *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-            F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped_lines"),
-        )
+        later.withColumn("run", F.col("position") - F.row_number().over(in_text.orderBy("position")))
+        .withColumn("words", F.sum("n").over(Window.partitionBy("text_id", "run")))
+        .filter(F.col("words") >= passage_words).select("text_id", "position")
+    )
+
+
+def _without(parts: str, dropped: str, end: str) -> Column:
+    """The text of the array `parts` without the positions in `dropped`, of which only line breaks stay if parts hold them."""
+    places = F.sort_array(dropped)
+
+    def from_place(place: Column, i: Column) -> Column:
+        kept = F.slice(parts, place + 2, F.coalesce(F.get(places, i), F.size(parts)) - place - 1)
+        breaks = F.regexp_replace(F.coalesce(F.get(parts, place), F.lit("")), r"[^\n]+", "")
+        return kept if end else F.concat(F.array(breaks), kept)
+
+    return F.array_join(F.flatten(F.transform(F.concat(F.array(F.lit(-1)), places), from_place)), end)
+
+
+def drop_recurring_lines(
+    docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
+    """`docs` (doc_id, text, ...) without recurring lines and passages, plus n_dropped_lines, which replaces such a column."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.drop("n_dropped_lines")
+    texts = docs.filter("text is not null").select(F.xxhash64("text").alias("text_id"), "doc_id", "text")
+    dropped = (
+        _recurring_lines(texts, min_texts, min_words)
+        .unionByName(_shared_passages(texts, passage_words), allowMissingColumns=True)
+        .groupBy(F.col("text_id").alias("_dropped_from"))
+        .agg(F.collect_set("line_no").alias("_lines"), F.collect_set("position").alias("_sentences"))
+    )
+    found = docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, F.col("_text_id") == F.col("_dropped_from"), "left")
+    # Parts are columns of their own, so that each text is split once.
+    found = found.withColumn("_parts", F.when(F.size("_sentences") > 0, F.split("text", SENTENCE_END)))
+    found = found.withColumn("_rest", _without("_parts", "_sentences", ""))
+    near_copy = F.octet_length("_rest") < NEAR_COPY * F.octet_length("text")
+    found = found.withColumn("_rest", F.when(near_copy | F.col("_rest").isNull(), F.col("text")).otherwise(F.col("_rest")))
+    found = found.withColumn("_parts", F.when(F.size("_lines") > 0, F.split("_rest", "\n")))
+    text = F.coalesce(_without("_parts", "_lines", "\n"), "_rest")
+    return found.select(
+        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
+        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped_lines"),
     )
 
 

@@ -91,6 +91,24 @@ def test_recurring_lines_go_from_all_but_one_text(spark):
     assert len(found) == len(texts) and found[7]["kept"] == "own"
 
 
+def test_shared_passages_go_from_the_second_text_on(spark):
+    rng = np.random.default_rng(13)
+
+    def sentences(n):
+        return [" ".join("".join(rng.choice(list("aeinrst"), 6)) for _ in range(8)) + "." for _ in range(n)]
+
+    passage, own = sentences(8), [sentences(20) for _ in range(6)]
+    texts = [" ".join([*o[:9], "own words", *passage, *o[9:]]) for o in own[:2]]  # made-up texts with one passage
+    texts.append("\n".join([*own[2][:5], *passage, *own[2][5:]]))
+    texts += [" ".join(own[3]), " ".join([*own[3], "a near copy"]), " ".join([*own[4], *passage[:2]]), " ".join(own[5]), None, ""]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
+    # The passage's first sentence follows own words without a sentence end; in all three texts it reads the same.
+    assert found[1] == " ".join([*own[1][:9], ""]) + " ".join(own[1][9:])
+    assert found[2].split("\n") == [*own[2][:5], passage[0], *[""] * 7, *own[2][5:]]
+    assert all(found[i] == texts[i] for i in (0, 3, 4, 5, 6, 7, 8))
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(8)
     centres = rng.normal(size=(60, 16))
