@@ -12,7 +12,7 @@ Passages may also recur within lines, between a text's own words.  So sentences
 templates too: a run of neighbouring sentences that another text holds, with
 `passage_words` words or more, goes from the second text on.  Its line breaks stay.
 The first and last sentence of a passage often hold words of the text around it and
-then don't recur, which is why runs count from half the length of a long passage.
+then don't recur, which is why runs count from half the length of 50 words.
 A text that would lose nearly all of itself so is a near copy; it keeps its passages,
 for near-duplicate removal to judge it whole.
 
@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 
 from marginlens.session import ensure_checkpoint_dir
 
-MIN_TEXTS, MIN_WORDS, PASSAGE_WORDS = 3, 3, 25
+MIN_TEXTS, MIN_WORDS, PASSAGE_BYTES = 3, 3, 150
 #: A text of which less than this share would be left is a near copy.
 NEAR_COPY = 0.2
 #: Leading words on the way to a leaf, and the least words of a line with a generalised stretch.
 LEADING, GENERALISED_FROM = 3, 12
 WORD_WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 SPACES = r"[\x20\x09-\x0D]+"
-#: Behind a sentence or line; one of under 20 characters belongs to the next.
-SENTENCE_END = r"(?<=[.!?]\x20|[\n。！？])(?<=[^.!?\n。！？]{20}[.!?]?[\x20\n。！？])"
+#: Sentences of fewer bytes go with those around them.
+SHORT = 20
 
 
 def _words_apart(line: Column) -> Column:
@@ -60,16 +60,12 @@ def _templates(line: str, n: str) -> Column:
     return F.when(F.col(n) >= GENERALISED_FROM, F.array(whole, *stretches)).otherwise(F.array(whole))
 
 
-def _n_words(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
 def _recurring_lines(texts: DataFrame, min_texts: int, min_words: int) -> DataFrame:
     """text_id and line_no of the lines to drop."""
     lines = (
         texts.select("text_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("text_id", "doc_id", "line_no", _words_apart(F.col("line")).alias("line"))
-        .withColumn("n", _n_words(F.col("line")))
+        .withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
         .filter(F.col("n") >= min_words)
         .select(
             "text_id", "doc_id", "line_no", _templates("line", "n").alias("templates"),
@@ -89,14 +85,15 @@ def _recurring_lines(texts: DataFrame, min_texts: int, min_words: int) -> DataFr
     return candidates.join(recurring, "template").filter("text_id != keeper").select("text_id", "line_no")
 
 
-def _shared_passages(texts: DataFrame, passage_words: int) -> DataFrame:
-    """text_id and position of the sentences in passages that an earlier text holds."""
+def _shared_passages(texts: DataFrame, passage_bytes: int) -> DataFrame:
+    """text_id and position, among sentences that aren't short, of those in passages that an earlier text holds."""
+    long = F.filter(F.split("text", r"\."), lambda s: F.octet_length(s) >= SHORT)
     sentences = (
-        texts.select("text_id", "doc_id", F.posexplode(F.split("text", SENTENCE_END)).alias("position", "sentence"))
-        .select("text_id", "doc_id", "position", _words_apart(F.trim("sentence", F.lit(" \n"))).alias("sentence"))
-        .filter("sentence != ''")
-        .select("text_id", "doc_id", "position", _n_words(F.col("sentence")).alias("n"), F.xxhash64("sentence").alias("template"))
-        .checkpoint()
+        texts.select("text_id", "doc_id", F.posexplode(long).alias("position", "sentence"))
+        .select(
+            "text_id", "doc_id", "position", F.octet_length("sentence").alias("bytes"),
+            F.xxhash64(F.trim("sentence", F.lit(" \n"))).alias("template"),
+        ).checkpoint()
     )
     shared = (
         sentences.groupBy("template")
@@ -105,31 +102,53 @@ def _shared_passages(texts: DataFrame, passage_words: int) -> DataFrame:
     )
     later = (
         sentences.join(shared, "template")
-        .groupBy("text_id", "position", "n", "first").agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("text_id", "position", "first").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
         .filter(~F.col("doc_id").eqNullSafe(F.col("first")))
     )
     in_text = Window.partitionBy("text_id")
     return (
         later.withColumn("run", F.col("position") - F.row_number().over(in_text.orderBy("position")))
-        .withColumn("words", F.sum("n").over(Window.partitionBy("text_id", "run")))
-        .filter(F.col("words") >= passage_words).select("text_id", "position")
+        .withColumn("length", F.sum("bytes").over(Window.partitionBy("text_id", "run")))
+        .filter(F.col("length") >= passage_bytes).select("text_id", "position")
     )
 
 
-def _without(parts: str, dropped: str, end: str) -> Column:
-    """The text of the array `parts` without the positions in `dropped`, of which only line breaks stay if parts hold them."""
-    places = F.sort_array(dropped)
+def _between(parts: str, places: str, place: Column, i: Column) -> Column:
+    """The parts behind `place`, which comes before the i-th of the sorted `places`, and up to that one."""
+    return F.slice(parts, place + 2, F.coalesce(F.get(places, i), F.size(parts)) - place - 1)
+
+
+def _without_lines(parts: str, places: str) -> Column:
+    """The text without the lines at `places`."""
+    kept = F.transform(F.concat(F.array(F.lit(-1)), places), lambda place, i: _between(parts, places, place, i))
+    return F.array_join(F.flatten(kept), "\n")
+
+
+def _dropped_places(long: str, dropped: str) -> Column:
+    """Places of the dropped sentences and of short ones between two of them; `long` holds those that aren't short."""
+
+    def places(position: Column, i: Column) -> Column:
+        place = F.get(long, position)
+        until = F.when(F.get(dropped, i + 1) == position + 1, F.get(long, position + 1) - 1).otherwise(place)
+        return F.sequence(place, until)
+
+    return F.flatten(F.transform(dropped, places))
+
+
+def _without_sentences(parts: str, places: str) -> Column:
+    """The text without the sentences at `places` and the full stops behind them; line breaks stay."""
 
     def from_place(place: Column, i: Column) -> Column:
-        kept = F.slice(parts, place + 2, F.coalesce(F.get(places, i), F.size(parts)) - place - 1)
+        kept = _between(parts, places, place, i)
         breaks = F.regexp_replace(F.coalesce(F.get(parts, place), F.lit("")), r"[^\n]+", "")
-        return kept if end else F.concat(F.array(breaks), kept)
+        stop = F.when((F.size(kept) > 0) & F.get(places, i).isNotNull(), ".").otherwise("")
+        return F.concat(breaks, F.array_join(kept, "."), stop)
 
-    return F.array_join(F.flatten(F.transform(F.concat(F.array(F.lit(-1)), places), from_place)), end)
+    return F.array_join(F.transform(F.concat(F.array(F.lit(-1)), places), from_place), "")
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS, passage_words: int = PASSAGE_WORDS
+    docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """`docs` (doc_id, text, ...) without recurring lines and passages, plus n_dropped_lines, which replaces such a column."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -137,18 +156,22 @@ def drop_recurring_lines(
     texts = docs.filter("text is not null").select(F.xxhash64("text").alias("text_id"), "doc_id", "text")
     dropped = (
         _recurring_lines(texts, min_texts, min_words)
-        .unionByName(_shared_passages(texts, passage_words), allowMissingColumns=True)
+        .unionByName(_shared_passages(texts, passage_bytes), allowMissingColumns=True)
         .groupBy(F.col("text_id").alias("_dropped_from"))
-        .agg(F.collect_set("line_no").alias("_lines"), F.collect_set("position").alias("_sentences"))
+        .agg(*[F.sort_array(F.collect_set(c)).alias(name) for c, name in (("line_no", "_lines"), ("position", "_sentences"))])
     )
     found = docs.withColumn("_text_id", F.xxhash64("text")).join(dropped, F.col("_text_id") == F.col("_dropped_from"), "left")
     # Parts are columns of their own, so that each text is split once.
-    found = found.withColumn("_parts", F.when(F.size("_sentences") > 0, F.split("text", SENTENCE_END)))
-    found = found.withColumn("_rest", _without("_parts", "_sentences", ""))
+    found = found.withColumn("_parts", F.when(F.size("_sentences") > 0, F.split("text", r"\.")))
+    found = found.withColumn("_long", F.filter(
+        F.transform("_parts", lambda s, i: F.when(F.octet_length(s) >= SHORT, i)), lambda i: i.isNotNull()
+    ))
+    found = found.withColumn("_places", _dropped_places("_long", "_sentences"))
+    found = found.withColumn("_rest", _without_sentences("_parts", "_places"))
     near_copy = F.octet_length("_rest") < NEAR_COPY * F.octet_length("text")
     found = found.withColumn("_rest", F.when(near_copy | F.col("_rest").isNull(), F.col("text")).otherwise(F.col("_rest")))
     found = found.withColumn("_parts", F.when(F.size("_lines") > 0, F.split("_rest", "\n")))
-    text = F.coalesce(_without("_parts", "_lines", "\n"), "_rest")
+    text = F.coalesce(_without_lines("_parts", "_lines"), "_rest")
     return found.select(
         *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped_lines"),

@@ -103,8 +103,8 @@ def test_shared_passages_go_from_the_second_text_on(spark):
     texts += [" ".join(own[3]), " ".join([*own[3], "a near copy"]), " ".join([*own[4], *passage[:2]]), " ".join(own[5]), None, ""]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
     found = {r["doc_id"]: r["text"] for r in drop_recurring_lines(docs).collect()}
-    # The passage's first sentence follows own words without a sentence end; in all three texts it reads the same.
-    assert found[1] == " ".join([*own[1][:9], ""]) + " ".join(own[1][9:])
+    # In the third text no own words precede the passage's first sentence, so only this sentence differs and stays.
+    assert found[1] == " ".join(own[1])
     assert found[2].split("\n") == [*own[2][:5], passage[0], *[""] * 7, *own[2][5:]]
     assert all(found[i] == texts[i] for i in (0, 3, 4, 5, 6, 7, 8))
 
