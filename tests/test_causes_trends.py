@@ -4,6 +4,7 @@ import datetime as dt
 
 from marginlens.config import MONEY_COLUMNS
 from marginlens.operators import anomalies, causes, history
+from marginlens.plans.pipeline import Pipeline
 
 DAY = dt.date(2026, 4, 1)
 
@@ -68,3 +69,14 @@ def test_each_grouping_holds_every_flag(spark):
     assert {k: r.flag_count for k, r in found.items()} == {
         ("sku", None): 1, ("sku", "channel"): 1, ("sku", "a"): 3, ("category", "margin"): 1, ("category", "trend"): 4}
     assert [f.rule for f in found["sku", "a"].flags] == ["A", "A", "B"]
+
+
+def test_inventory_links_skus_within_a_shop_only(spark):
+    p = Pipeline(spark, None)
+    p.normalize_skus = spark.createDataFrame([(1, "a", "7"), (1, "b", "7"), (2, "c", "7"), (3, "d", "7")], "file_id int, sku string, inventory_id string")
+    p.pair_lenses = spark.createDataFrame([(1, "us"), (2, "de")], "file_id int, marketplace string")
+    names = ", ".join(f"{lens}_status string, {lens}_gross_delta double, {lens}_profit_delta double, {lens}_units_delta double" for lens in ("mom", "yoy"))
+    deltas = [(shop, DAY, sku, status, 1.0, 2.0, 3.0, None, None, None, None)
+              for shop, sku, status in (("us", "a", "new"), ("us", "b", "lapsed"), ("de", "c", "new"), ("us", "d", "lapsed"))]
+    p.sku_deltas = spark.createDataFrame(deltas, f"marketplace string, period date, sku string, {names}")
+    assert [tuple(r) for r in p.renamed_skus.collect()] == [("us", DAY, "mom", "a", ["a"], ["b"], 2.0, 4.0, 6.0)]
