@@ -146,8 +146,8 @@ def run_arrival_stream(p: Pipeline, data_dir: str, state_dir: str) -> DataFrame:
         append_ledger(state_dir, ledger_records(latest.where(F.col("outcome") == "complete")))
 
     stream = (
-        spark.readStream.schema(PL_FILES).option("pathGlobFilter", "pl_files.parquet")
-        .option("maxFilesPerTrigger", 1).parquet(data_dir)
+        # As a pattern, the path may be one file or a folder of files.
+        spark.readStream.schema(PL_FILES).parquet(f"{data_dir.rstrip('/')}/pl_files.parque[t]")
     )
     query = (
         stream.writeStream.foreachBatch(handle)
