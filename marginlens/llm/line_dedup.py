@@ -93,7 +93,7 @@ def _shared_passages(texts: DataFrame, passage_bytes: int) -> DataFrame:
         .select(
             "text_id", "doc_id", "position", F.octet_length("sentence").alias("bytes"),
             F.xxhash64(F.trim("sentence", F.lit(" \n"))).alias("template"),
-        ).checkpoint()
+        )
     )
     shared = (
         sentences.groupBy("template")
@@ -172,9 +172,10 @@ def drop_recurring_lines(
     found = found.withColumn("_rest", F.when(near_copy | F.col("_rest").isNull(), F.col("text")).otherwise(F.col("_rest")))
     found = found.withColumn("_parts", F.when(F.size("_lines") > 0, F.split("_rest", "\n")))
     text = F.coalesce(_without_lines("_parts", "_lines"), "_rest")
-    return found.select(
-        *[text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_dropped_lines"),
+    # A generator's row: filters on the text then read it, instead of rebuilding the text for every part of it.
+    rebuilt = F.stack(F.lit(1), text, F.coalesce(F.size("_lines"), F.lit(0))).alias("_rebuilt", "n_dropped_lines")
+    return found.select(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], rebuilt).select(
+        *[F.col("_rebuilt").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], "n_dropped_lines"
     )
 
 

@@ -166,3 +166,14 @@ def test_language_model_counts_and_gain(spark):
     unseen = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
     assert found.loc[unseen, "score"].sum() > 0.6 * found.loc[unseen, "base_score"].sum()
     assert score_texts(docs.filter(F.lit(False)), ~held_out()).count() == 0
+
+
+def test_filters_on_deduplicated_texts_do_not_rebuild_them(spark):
+    docs = spark.createDataFrame([(1, "One sentence of some length. Another one of the kind.")], "doc_id long, text string")
+    found = drop_recurring_lines(docs)
+    filtered = found.filter("text rlike '[a-z]' and length(text) > 5")
+
+    def splits(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("split(")
+
+    assert 0 < splits(filtered) <= splits(found)
