@@ -1,6 +1,7 @@
 """What jobs write is what later jobs and reports read back."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,27 @@ def test_report_inputs_have_one_document_per_written_run(spark, package):
     assert same(jobs.report_inputs(spark, root).select(*RUN), p.channel_kpis.select(*RUN))
 
 
+def test_files_do_not_grow_with_the_number_of_runs(package):
+    _, root = package
+    tables = [os.path.join(root, kind, name) for kind in ("csv", "json", "parquet") for name in os.listdir(os.path.join(root, kind))]
+    assert len(tables) == len(jobs.COMPONENTS)
+    for table in [*tables, os.path.join(root, "manifest")]:
+        assert not [entry.name for entry in os.scandir(table) if entry.is_dir()], table
+
+
+def test_a_later_write_replaces_a_run_in_the_package(spark, package):
+    p, _ = package
+    root = queries.job_root(spark, "package-twice")
+    jobs.write_package(p, root)
+    before = jobs.read_manifest(spark, root).checkpoint()
+    again = p.channel_kpis.select(*RUN).orderBy(*RUN).limit(1).checkpoint()
+    jobs.write_package(p, root, again)
+    after = jobs.read_manifest(spark, root)
+    assert same(after.drop("write_id"), before.drop("write_id"))
+    assert same(after.join(before, [*RUN, "write_id"], "left_anti").select(*RUN).distinct(), again)
+    assert jobs.read_package(spark, root, "channel_metrics").count() == p.channel_kpis.count()
+
+
 def test_recording_again_replaces_history(spark, sf001):
     p = queries.pipeline(spark, sf001)
     root = queries.job_root(spark, "history-test")
