@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from marginlens import queries
+from marginlens.plans.pipeline import Pipeline
 
 
 def test_segments_partition_the_active_set(spark, sf001):
@@ -54,3 +55,10 @@ def test_lifecycle_counts_cover_all_deltas(spark, sf001):
 def test_arrival_outcomes_have_one_row_per_run(spark, sf001):
     out = queries.file_arrival_stream(spark, sf001)
     assert out.count() == out.select("marketplace", "period").distinct().count() > 0
+
+
+def test_shared_month_data_leaves_out_columns_that_few_outputs_need(spark, sf001):
+    p = Pipeline.from_dir(spark, sf001, materialize=False)
+    assert {"units", "gross", "profit"} <= set(p.role_rows.columns)
+    assert not {"listing_id", "cogs", "returned_orders"} & set(p.role_rows.columns)
+    assert "cogs" in p.full_role_rows.columns
