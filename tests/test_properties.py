@@ -57,6 +57,12 @@ def test_arrival_outcomes_have_one_row_per_run(spark, sf001):
     assert out.count() == out.select("marketplace", "period").distinct().count() > 0
 
 
+def test_each_output_reads_only_its_columns_of_the_sheet(spark, sf001):
+    p = Pipeline.from_dir(spark, sf001)
+    plan = p.duplicate_key_stats._jdf.queryExecution().sparkPlan().toString()
+    assert "sku#" in plan and "product_name" not in plan and "profit" not in plan
+
+
 def test_shared_month_data_leaves_out_columns_that_few_outputs_need(spark, sf001):
     p = Pipeline.from_dir(spark, sf001, materialize=False)
     assert {"units", "gross", "profit"} <= set(p.role_rows.columns)
