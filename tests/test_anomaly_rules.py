@@ -126,3 +126,12 @@ def test_revisions_follow_the_upload_time(spark):
     found = portfolio.month_revisions(valid, files, totals).orderBy("revision").collect()
     assert [(r.file_id, r.revision, r.gross, r.gross_change, r.units_change) for r in found] == [
         (7, 1, 10.0, None, None), (3, 2, 12.5, 2.5, -1.0)]
+
+
+def test_flags_of_some_rules_make_a_table_for_the_caution_to_build_on(spark):
+    found = anomalies.detect_anomalies({"flag_sku_erosion": anomalies.flag_sku_erosion(deltas(spark))})
+    assert {r.rule for r in found.collect()} == {"D"}
+    economics = rows(spark, "sku string, units double", *[(r.sku, 3.0) for r in found.select("sku").distinct().collect()])
+    low = anomalies.flag_low_volume(found.where("not is_channel"), economics)
+    caution = anomalies.detect_anomalies({"flag_low_volume": low}).collect()
+    assert len(caution) == economics.count() > 0 and {(r.rule, r.flag) for r in caution} == {("H", "low_volume")}
