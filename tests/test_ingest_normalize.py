@@ -1,5 +1,8 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from marginlens.functions.parsing import date_range_period
 from marginlens.operators import ingest, normalize
 from tests.helpers import sku_row, table
 
@@ -144,3 +147,12 @@ def test_sheet_inventory_absent_empty_filled(spark):
     assert inv[(1, "Unmapped Ads")] == ("empty", True)
     assert inv[(1, "Unmapped Payout")] == ("absent", True)
     assert inv[(2, "Summary")] == ("absent", False)
+
+
+def test_month_of_a_date_range_has_no_conditional_part(spark):
+    texts = ["x 02/31/2026 - 03/01/2026", "01/05/2026-02/05/2026 03/01/2026 - 03/31/2026", "13/01/2026 - 13/31/2026", "2026-05-01", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    months = df.select("i", date_range_period(F.col("t")).alias("month"))
+    found = [str(r.month) for r in months.orderBy("i").collect()]
+    assert found == ["2026-02-01", "2026-01-01", "None", "None", "None", "None"]
+    assert "CASE" not in months._jdf.queryExecution().analyzed().toString()
