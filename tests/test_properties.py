@@ -68,3 +68,14 @@ def test_shared_month_data_leaves_out_columns_that_few_outputs_need(spark, sf001
     assert {"units", "gross", "profit"} <= set(p.role_rows.columns)
     assert not {"listing_id", "cogs", "returned_orders"} & set(p.role_rows.columns)
     assert "cogs" in p.full_role_rows.columns
+
+
+def test_small_stored_tables_are_joined_without_a_shuffle(spark, sf001):
+    p = queries.pipeline(spark, sf001)
+    plan = p.sku_economics.join(p.materiality_gate, ["marketplace", "period"])._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_history_of_a_sku_takes_no_join(spark, sf001):
+    plan = queries.sku_history(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
