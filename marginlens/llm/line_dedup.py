@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginlens.session import ensure_checkpoint_dir
+from marginlens.session import stored
 
 MIN_TEXTS, MIN_WORDS, PASSAGE_BYTES = 3, 3, 150
 #: A text of which less than this share would be left is a near copy.
@@ -62,7 +62,7 @@ def _templates(line: str, n: str) -> Column:
 
 def _recurring_lines(texts: DataFrame, min_texts: int, min_words: int) -> DataFrame:
     """text_id and line_no of the lines to drop."""
-    lines = (
+    lines = stored(
         texts.select("text_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select("text_id", "doc_id", "line_no", _words_apart(F.col("line")).alias("line"))
         .withColumn("n", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
@@ -70,7 +70,7 @@ def _recurring_lines(texts: DataFrame, min_texts: int, min_words: int) -> DataFr
         .select(
             "text_id", "doc_id", "line_no", _templates("line", "n").alias("templates"),
             F.xxhash64("n", F.substring_index("line", " ", LEADING)).alias("leaf"),
-        ).checkpoint()
+        )
     )
     shared = lines.groupBy("leaf").agg(F.min("text_id").alias("a"), F.max("text_id").alias("b")).filter("a < b")
     candidates = lines.join(shared.select("leaf"), "leaf").select(
@@ -151,7 +151,6 @@ def drop_recurring_lines(
     docs: DataFrame, min_texts: int = MIN_TEXTS, min_words: int = MIN_WORDS, passage_bytes: int = PASSAGE_BYTES
 ) -> DataFrame:
     """`docs` (doc_id, text, ...) without recurring lines and passages, plus n_dropped_lines, which replaces such a column."""
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_dropped_lines")
     texts = docs.filter("text is not null").select(F.xxhash64("text").alias("text_id"), "doc_id", "text")
     dropped = (
