@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from marginlens.functions.parsing import date_range_period
 from marginlens.operators import ingest, normalize
+from marginlens.sources.tables import Tables
 from tests.helpers import sku_row, table
 
 APR = dt.date(2026, 4, 1)
@@ -156,3 +157,16 @@ def test_month_of_a_date_range_has_no_conditional_part(spark):
     found = [str(r.month) for r in months.orderBy("i").collect()]
     assert found == ["2026-02-01", "2026-01-01", "None", "None", "None", "None"]
     assert "CASE" not in months._jdf.queryExecution().analyzed().toString()
+
+
+def test_copied_sku_lines_count_once_after_parsing(spark):
+    # Made-up sheet lines; the first one was exported twice.
+    rows = table(spark, "sku_sheet", [sku_row(5, 1, "A", "2", "10", "1")] * 2 + [sku_row(5, 2, "A", "3", "20", "2")])
+    assert sorted(r.profit for r in normalize.clean_sku_rows(rows).collect()) == [2.0, 3.0]
+    assert normalize.parse_period(rows).count() == 2
+    assert [(r.profit, r.n_rows) for r in normalize.collapse_skus(rows, _audit_ok(spark, [5])).collect()] == [(5.0, 2)]
+
+
+def test_finding_rejected_files_sorts_no_sheet_rows(spark, sf001):
+    files = normalize.rejected_sku_files(Tables.load(spark, sf001).sku_sheet)
+    assert "Window" not in files._jdf.queryExecution().toString()
