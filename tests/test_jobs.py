@@ -97,3 +97,12 @@ def test_record_written_now_wins_over_a_later_clock(spark):
     written = ledger.select(*RUN, F.lit("new").alias("mom_source"), "yoy_source")
     new = jobs.ledger_records(written, F.lit("2026-05-01 00:00:00"))
     assert [r.mom_source for r in jobs.latest_records(ledger, new).collect()] == ["new"]
+
+
+def test_staging_judges_files_once(spark, sf001):
+    p = queries.pipeline(spark, sf001)
+    judged = jobs.ingest_quarantine(p)
+    kept = jobs.write_staging(p, judged, queries.job_root(spark, "staging-test"))
+    assert same(kept, judged)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert all(shared in path for path in kept.inputFiles())
